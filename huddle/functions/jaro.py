@@ -9,10 +9,16 @@ Only candidate pairs chosen by the linkage job reach this function.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+# Ship this module's code inside the UDF itself, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def jaro_similarity(a: str, b: str) -> float:
     la, lb = len(a), len(b)
