@@ -18,6 +18,7 @@ from huddle.operators import draft as D
 from huddle.operators import ingest as I
 from huddle.operators import lineups as LU
 from huddle.operators import matchups as M
+from huddle.operators import review as RV
 from huddle.operators import rosters as R
 from huddle.operators import standings as S
 from huddle.operators import trends as T
@@ -25,6 +26,10 @@ from huddle.session import work_dir
 from huddle.sources.tables import LeagueData, write_by_season
 
 DEFAULT_WEEK = 10
+# The first season still being played; earlier seasons are complete.
+RUNNING_SEASON = 2025
+# Weeks rewritten by the roster snapshot job after its first full write.
+REWRITTEN_WEEKS = (5, 6)
 
 
 class LeagueTables:
@@ -124,6 +129,23 @@ def ingest_rosters(spark: SparkSession, root: str, out: str | None = None) -> Da
     return _save(spark, r, "rosters", out, "week")
 
 
+def roster_snapshot_write(
+    spark: SparkSession, root: str, out: str | None = None, rewrite_weeks=REWRITTEN_WEEKS
+) -> DataFrame:
+    """Save every week of the roster table, then rewrite some weeks, and read the table back.
+
+    This is the weekly pattern of a live league: a full backfill once, then
+    each refresh overwrites only the weeks it recomputed (restated scores).
+    Dynamic partition overwrite replaces exactly the season/week partitions
+    present in the rewritten rows; every other week stays as it was.
+    """
+    r = LeagueTables(spark, root).rosters
+    path = out or work_dir(spark, "roster_snapshots")
+    write_by_season(r, path, "week")
+    write_by_season(r.filter(F.col("week").isin(*rewrite_weeks)), path, "week")
+    return spark.read.parquet(path).select(*r.columns)
+
+
 def ingest_draft(spark: SparkSession, root: str) -> DataFrame:
     """Clean draft picks with player ids recovered from names."""
     return LeagueTables(spark, root).draft
@@ -350,6 +372,17 @@ def undrafted_points(spark: SparkSession, root: str) -> DataFrame:
     return D.undrafted_points(t.rosters, t.draft, I.draft_day(t.raw.draft_picks))
 
 
+def season_review(
+    spark: SparkSession, root: str, out: str | None = None, before_season: int = RUNNING_SEASON
+) -> DataFrame:
+    """The end-of-season review of every team of the completed seasons, saved by season and read back."""
+    t = LeagueTables(spark, root)
+    review = RV.season_review(
+        t.teams, t.player_totals, S.scoring_volatility(t.team_games), t.starter_sources, before_season
+    )
+    return _save(spark, review, "season_review", out)
+
+
 def best_pick_per_round(spark: SparkSession, root: str) -> DataFrame:
     t = LeagueTables(spark, root)
     return D.best_pick_per_round(D.draft_value(t.draft, t.player_totals))

@@ -613,6 +613,46 @@ GROUP BY q.league_id, q.season, q.week, q.n, q.q1, q.median, q.q3"""
 
 
 # Query name -> reference SQL.
+SEASON_REVIEW = WITH_GAMES + "," + ROSTERS + "," + DRAFT + "," + PLAYER_TOTALS + """,
+vol AS (
+  SELECT league_id, season, team_id,
+         round_even(CAST(avg(CAST(points_scored AS DECIMAL(12,2))) AS DOUBLE), 1) AS mean_points,
+         round_even(stddev_samp(points_scored), 1) AS sd_points
+  FROM tg GROUP BY 1, 2, 3
+),
+best AS (
+  SELECT league_id, season, team_id, min(player_id) AS best_player_id, max(total_points) AS best_points FROM (
+    SELECT pt.*, rank() OVER (PARTITION BY league_id, season, team_id ORDER BY total_points DESC) AS r
+    FROM pt WHERE total_points IS NOT NULL) WHERE r = 1 GROUP BY 1, 2, 3
+),
+worst AS (
+  SELECT league_id, season, team_id, min(player_id) AS worst_player_id, min(total_points) AS worst_points FROM (
+    SELECT pt.*, rank() OVER (PARTITION BY league_id, season, team_id ORDER BY total_points ASC) AS r
+    FROM pt WHERE total_points IS NOT NULL AND weeks_held >= 8) WHERE r = 1 GROUP BY 1, 2, 3
+),
+own AS (
+  SELECT r.league_id, r.season, r.team_id, r.slot_id, r.points,
+         EXISTS (SELECT 1 FROM dr d WHERE d.league_id = r.league_id AND d.season = r.season
+                 AND d.team_id = r.team_id AND d.player_id = r.player_id) AS drafted
+  FROM ros r
+),
+src AS (
+  SELECT league_id, season, team_id,
+         CAST(sum(CAST(points AS DECIMAL(12,2))) FILTER (WHERE slot_id <> 20 AND drafted) AS DOUBLE) AS drafted_points,
+         CAST(coalesce(sum(CAST(points AS DECIMAL(12,2))) FILTER (WHERE slot_id <> 20 AND NOT drafted), 0) AS DOUBLE) AS pickup_points
+  FROM own GROUP BY 1, 2, 3
+)
+SELECT tm.league_id, tm.season, tm.team_id, tm.team_name, b.best_player_id, b.best_points, w.worst_player_id,
+       w.worst_points, v.mean_points, v.sd_points, coalesce(s.drafted_points, 0) AS drafted_points, s.pickup_points
+FROM tm
+LEFT JOIN best b USING (league_id, season, team_id)
+LEFT JOIN worst w USING (league_id, season, team_id)
+LEFT JOIN vol v USING (league_id, season, team_id)
+LEFT JOIN src s USING (league_id, season, team_id)
+WHERE tm.season < 2025"""
+
+ROSTER_SNAPSHOT_WRITE = INGEST_ROSTERS
+
 BY_QUERY: dict[str, str] = {
     "ingest_teams": INGEST_TEAMS,
     "ingest_schedule": INGEST_SCHEDULE,
@@ -670,4 +710,6 @@ BY_QUERY: dict[str, str] = {
     "segment_totals": SEGMENT_TOTALS,
     "score_trend": SCORE_TREND,
     "weekly_distribution": WEEKLY_DISTRIBUTION,
+    "season_review": SEASON_REVIEW,
+    "roster_snapshot_write": ROSTER_SNAPSHOT_WRITE,
 }
