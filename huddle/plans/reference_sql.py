@@ -653,6 +653,41 @@ WHERE tm.season < 2025"""
 
 ROSTER_SNAPSHOT_WRITE = INGEST_ROSTERS
 
+WEEKLY_REFRESH_MANIFEST = WITH_GAMES + "," + SCHEDULE.replace("cur AS (", "cur2 AS (", 1).replace("FROM cur\n", "FROM cur2\n") + "," + ROSTERS + "," + CALENDAR + """,
+wk AS (SELECT league_id, season, max(week) AS w FROM res GROUP BY 1, 2),
+cnt AS (
+  SELECT league_id, season, 'results' AS output, count(*) AS n FROM res GROUP BY 1, 2
+  UNION ALL
+  SELECT league_id, season, 'standings', count(DISTINCT team_id) FROM tg GROUP BY 1, 2
+  UNION ALL
+  SELECT league_id, season, 'top_scores', count(*) FROM (
+    SELECT league_id, season,
+           rank() OVER (PARTITION BY league_id, season ORDER BY CAST(points_scored AS DECIMAL(12,2)) DESC) AS rk
+    FROM tg) WHERE rk <= 5 GROUP BY 1, 2
+  UNION ALL
+  SELECT r.league_id, r.season, 'rosters', count(*) FROM ros r JOIN wk USING (league_id, season)
+  WHERE r.week = wk.w GROUP BY 1, 2
+  UNION ALL
+  SELECT r.league_id, r.season, 'bench_points', count(DISTINCT r.team_id) FROM ros r JOIN wk USING (league_id, season)
+  WHERE r.week = wk.w AND r.slot_id = 20 GROUP BY 1, 2
+  UNION ALL
+  SELECT r.league_id, r.season, 'recent_adds', count(*) FROM ros r JOIN wk USING (league_id, season)
+  JOIN cal c ON c.season = r.season AND c.week = wk.w
+  WHERE r.week = wk.w AND r.add_date IS NOT NULL AND c.week_date - r.add_date < 7 GROUP BY 1, 2
+  UNION ALL
+  SELECT x.league_id, x.season, 'scoreboard', count(*) FROM res x JOIN wk USING (league_id, season)
+  WHERE x.week = wk.w GROUP BY 1, 2
+  UNION ALL
+  SELECT s.league_id, s.season, 'preview', count(*) FROM sched s JOIN wk USING (league_id, season)
+  WHERE s.week = wk.w + 1 GROUP BY 1, 2
+),
+outs AS (
+  SELECT unnest(['results', 'standings', 'top_scores', 'rosters', 'bench_points', 'recent_adds',
+                 'scoreboard', 'preview']) AS output
+)
+SELECT wk.league_id, wk.season, outs.output, wk.w AS snapshot_week, CAST(coalesce(cnt.n, 0) AS BIGINT) AS rows
+FROM wk CROSS JOIN outs LEFT JOIN cnt USING (league_id, season, output)"""
+
 BY_QUERY: dict[str, str] = {
     "ingest_teams": INGEST_TEAMS,
     "ingest_schedule": INGEST_SCHEDULE,
