@@ -32,3 +32,25 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file or folder this job wrote to its final name (parents are created)."""
+    fs, s = _fs_path(spark, src)
+    _, d = _fs_path(spark, dst)
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise OSError(f"could not rename {src} to {dst}")
+
+
+def list_glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a glob pattern (empty when nothing matches)."""
+    fs, p = _fs_path(spark, pattern)
+    found = fs.globStatus(p)
+    return [] if found is None else sorted(str(s.getPath()) for s in found)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created earlier in the same run (never an input path)."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
