@@ -688,6 +688,42 @@ outs AS (
 SELECT wk.league_id, wk.season, outs.output, wk.w AS snapshot_week, CAST(coalesce(cnt.n, 0) AS BIGINT) AS rows
 FROM wk CROSS JOIN outs LEFT JOIN cnt USING (league_id, season, output)"""
 
+SPREAD_REVIEW_BODY = """,
+fm AS (
+  SELECT s.matchup_id, g.team_id, g.points_scored,
+         row_number() OVER (PARTITION BY s.matchup_id, g.team_id ORDER BY g.week DESC) AS rn
+  FROM sched s JOIN tg g ON g.league_id = s.league_id AND g.season = s.season
+       AND (g.team_id = s.away_team_id OR g.team_id = s.home_team_id) AND g.week <= s.week - 1
+  WHERE s.week >= 2
+),
+f3 AS (SELECT matchup_id, team_id, sum(CAST(points_scored AS DECIMAL(12,2))) AS p FROM fm WHERE rn <= 3 GROUP BY 1, 2),
+ln AS (
+  SELECT s.league_id, s.season, s.week, s.matchup_id, s.away_team_id, s.home_team_id,
+         round_even(CAST(fa.p * 100 AS BIGINT) / 3, 0) / 100.0 AS away_avg,
+         round_even(CAST(fh.p * 100 AS BIGINT) / 3, 0) / 100.0 AS home_avg
+  FROM sched s
+  JOIN f3 fa ON fa.matchup_id = s.matchup_id AND fa.team_id = s.away_team_id
+  JOIN f3 fh ON fh.matchup_id = s.matchup_id AND fh.team_id = s.home_team_id
+  WHERE s.week >= 2
+),
+rv AS (
+  SELECT l.league_id, l.season, l.week, l.matchup_id,
+         CASE WHEN l.away_avg > l.home_avg THEN l.away_team_id ELSE l.home_team_id END AS favourite_team_id,
+         CAST(abs(CAST(l.away_avg AS DECIMAL(12,2)) - CAST(l.home_avg AS DECIMAL(12,2))) AS DOUBLE) AS spread,
+         CASE WHEN l.away_avg > l.home_avg THEN r.away_points ELSE r.home_points END AS favourite_points,
+         CASE WHEN l.away_avg > l.home_avg THEN r.home_points ELSE r.away_points END AS underdog_points
+  FROM ln l JOIN res r USING (matchup_id)
+)"""
+
+SPREAD_REVIEW = WITH_GAMES + "," + SCHEDULE.replace("cur AS (", "cur2 AS (", 1).replace("FROM cur\n", "FROM cur2\n") + SPREAD_REVIEW_BODY + """
+SELECT *, CAST(favourite_points AS DECIMAL(12,2)) > CAST(underdog_points AS DECIMAL(12,2)) AS correct FROM rv"""
+
+SPREAD_ACCURACY = WITH_GAMES + "," + SCHEDULE.replace("cur AS (", "cur2 AS (", 1).replace("FROM cur\n", "FROM cur2\n") + SPREAD_REVIEW_BODY + """
+SELECT league_id, season, count(*) AS games,
+       count(*) FILTER (WHERE CAST(favourite_points AS DECIMAL(12,2)) > CAST(underdog_points AS DECIMAL(12,2))) AS correct,
+       count(*) FILTER (WHERE CAST(favourite_points AS DECIMAL(12,2)) > CAST(underdog_points AS DECIMAL(12,2))) / count(*) AS accuracy
+FROM rv GROUP BY 1, 2"""
+
 BY_QUERY: dict[str, str] = {
     "ingest_teams": INGEST_TEAMS,
     "ingest_schedule": INGEST_SCHEDULE,
@@ -746,5 +782,7 @@ BY_QUERY: dict[str, str] = {
     "score_trend": SCORE_TREND,
     "weekly_distribution": WEEKLY_DISTRIBUTION,
     "season_review": SEASON_REVIEW,
+    "spread_review": SPREAD_REVIEW,
+    "spread_accuracy": SPREAD_ACCURACY,
     "roster_snapshot_write": ROSTER_SNAPSHOT_WRITE,
 }
