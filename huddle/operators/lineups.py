@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from huddle.functions.columns import LEAGUE_KEY, POINTS_SUM, attach_week, is_bench, pts, round_half_even, to_double
-from huddle.functions.ranking import competition_rank, ordinal
+from huddle.functions.groups import number_within, rank_within
 
 TEAM_WEEK = [*LEAGUE_KEY, "week", "team_id"]
 TEAM_KEY = [*LEAGUE_KEY, "team_id"]
@@ -69,13 +69,14 @@ def lineup_efficiency(roster: DataFrame, week=None, rule: str = "BE") -> DataFra
         F.coalesce(F.sum(F.when(F.col("lineup_slot").isNotNull(), F.col("_p"))).cast(POINTS_SUM), zero).alias("_best"),
     )
     eff = F.when(F.col("_best") != 0, round_half_even(F.col("_actual") * 100 / F.col("_best"), 0).cast("int"))
-    out = per_week.withColumn("efficiency", eff)
+    out = rank_within(per_week.withColumn("efficiency", eff), [*LEAGUE_KEY, "week"], "efficiency", "week_rank",
+                      tiebreak=["team_id"])
     return out.select(
         "league_id", "season", "week", "team_id",
         to_double("_actual").alias("actual"), to_double("_best").alias("best"),
         "efficiency",
         F.concat(F.col("efficiency").cast("string"), F.lit("%")).alias("label"),
-        competition_rank([*LEAGUE_KEY, "week"], "efficiency").alias("week_rank"),
+        "week_rank",
     )
 
 
@@ -84,10 +85,11 @@ def season_efficiency(efficiency: DataFrame, long: bool = False) -> DataFrame:
     agg = efficiency.groupBy(*TEAM_KEY).agg(
         F.sum(pts("actual")).cast(POINTS_SUM).alias("_a"), F.sum(pts("best")).cast(POINTS_SUM).alias("_b")
     )
-    wide = agg.select(
+    ranked = number_within(agg, LEAGUE_KEY, [F.col("_a").desc(), F.col("team_id")], "rank")
+    wide = ranked.select(
         *TEAM_KEY, to_double("_a").alias("actual"), to_double("_b").alias("best"),
         F.when(F.col("_b") != 0, (F.col("_a") / F.col("_b")).cast("double")).alias("ratio"),
-        ordinal(LEAGUE_KEY, F.col("_a").desc(), F.col("team_id")).alias("rank"),
+        "rank",
     )
     if not long:
         return wide

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from huddle.functions.columns import (
     LEAGUE_KEY, POINTS_SUM, attach_week, is_bench, pts, round_half_even, to_double,
 )
-from huddle.functions.ranking import best_per_group, competition_rank, top_k_with_ties
+from huddle.functions.groups import rank_within
+from huddle.functions.ranking import best_per_group, top_k_with_ties
 
 TEAM_KEY = [*LEAGUE_KEY, "team_id"]
 PLAYER_KEY = [*TEAM_KEY, "player_id"]
@@ -78,10 +79,8 @@ def waiver_week_adds(roster: DataFrame, calendar: DataFrame, week=10) -> DataFra
         r.join(hi, ["season", "_W"], "inner").join(lo, ["season", "_W"], "inner")
         .filter((F.col("add_date") > F.col("_lo")) & (F.col("add_date") < F.col("_hi")))
     )
-    return kept.select(
-        *PLAYER_KEY, "player_name", "add_date", "points",
-        competition_rank(LEAGUE_KEY, "points").alias("rank"),
-    )
+    ranked = rank_within(kept.withColumn("_p", pts("points")), LEAGUE_KEY, "_p", "rank", tiebreak=PLAYER_KEY)
+    return ranked.select(*PLAYER_KEY, "player_name", "add_date", "points", "rank")
 
 
 def bench_points(roster: DataFrame, teams: DataFrame, week=10, rule: str = "BE") -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from huddle.functions.columns import (
     LEAGUE_KEY, POINTS_SUM, attach_week, exact_median, pts, round_half_even, to_double,
 )
-from huddle.functions.ranking import ordinal, top_k_with_ties
+from huddle.functions.groups import number_within, with_group_stats
+from huddle.functions.ranking import top_k_with_ties
 
 TEAM_KEY = [*LEAGUE_KEY, "team_id"]
 WEEK_KEY = [*LEAGUE_KEY, "week"]
@@ -27,7 +28,9 @@ def record_standings(team_games: DataFrame, teams: DataFrame) -> DataFrame:
     """Win-loss standings with points scored, allowed, ``points_rank`` and ``playoff_rank``.
 
     Every week counts, playoffs included; a tie is a loss for both teams. Ranks
-    end with ``team_id`` so they run 1..n and are never shared.
+    end with ``team_id`` so they run 1..n and are never shared. They are
+    numbered by :func:`number_within`, so a league with a huge number of
+    teams is ranked by many tasks.
     """
     agg = team_games.groupBy(*TEAM_KEY).agg(
         F.count_if(F.col("result") == "W").cast("int").alias("wins"),
@@ -36,17 +39,20 @@ def record_standings(team_games: DataFrame, teams: DataFrame) -> DataFrame:
         _sum_points("points_allowed").alias("_pa"),
     )
     named = agg.join(teams.select(*TEAM_KEY, "team_name", "division"), TEAM_KEY, "left")
-    return named.select(
+    ranked = number_within(named, LEAGUE_KEY, [F.col("_ps").desc(), F.col("team_id")], "points_rank")
+    ranked = number_within(
+        ranked, LEAGUE_KEY, [F.col("wins").desc(), F.col("_ps").desc(), F.col("team_id")], "playoff_rank"
+    )
+    return ranked.select(
         *TEAM_KEY, "team_name", "division", "wins", "losses",
         to_double("_ps").alias("points_scored"), to_double("_pa").alias("points_allowed"),
-        ordinal(LEAGUE_KEY, F.col("_ps").desc(), F.col("team_id")).alias("points_rank"),
-        ordinal(LEAGUE_KEY, F.col("wins").desc(), F.col("_ps").desc(), F.col("team_id")).alias("playoff_rank"),
+        "points_rank", "playoff_rank",
     )
 
 
 def with_week_median(team_games: DataFrame) -> DataFrame:
     """Adds ``week_median``: the exact median of the league-week's scores, as a decimal."""
-    return team_games.withColumn("week_median", exact_median("points_scored", Window.partitionBy(*WEEK_KEY)))
+    return with_group_stats(team_games, WEEK_KEY, week_median=exact_median("points_scored"))
 
 
 def _team_points_agg(tg: DataFrame, tolerance: float) -> list[F.Column]:
@@ -88,9 +94,9 @@ def alt_standings(team_games: DataFrame, teams: DataFrame, last_week: int = 15)
 def league_standings(team_games: DataFrame, teams: DataFrame, week=10, tolerance: float = 0.1) -> DataFrame:
     """The flagship table after ``week``: standings by league points, then points scored.
 
-    One pass: the weekly median is a window over league-week, then a single
-    conditional aggregate per team yields points, record, the last-three
-    average and league points together.
+    The weekly median is a grouped aggregate joined back to the games, then a
+    single conditional aggregate per team yields points, record, the
+    last-three average and league points together.
     """
     tg = with_week_median(attach_week(team_games, week).filter(F.col("week") <= F.col("_W")))
     recent = F.col("week") >= F.col("_W") - 2
@@ -113,19 +119,19 @@ def league_standings(team_games: DataFrame, teams: DataFrame, week=10, tolerance
         (F.col("wins") + F.col("median_bonus")).alias("team_points"),
         F.col("_ps"),
     )
-    return out.withColumn(
-        "standing", ordinal(LEAGUE_KEY, F.col("team_points").desc(), F.col("_ps").desc(), F.col("team_id"))
-    ).drop("_ps")
+    order = [F.col("team_points").desc(), F.col("_ps").desc(), F.col("team_id")]
+    return number_within(out, LEAGUE_KEY, order, "standing").select(
+        *TEAM_KEY, "team_name", "points_scored", "average", "last3_average", "wins", "losses", "team_points",
+        "standing",
+    )
 
 
 def victory_margins(game_results: DataFrame) -> DataFrame:
     """Each played game's winning margin and the mean margin of its league-week."""
     margin = F.abs(pts("home_points") - pts("away_points"))
-    return game_results.select(
-        *WEEK_KEY, "matchup_id", margin.alias("_m")
-    ).select(
-        *WEEK_KEY, "matchup_id", to_double("_m").alias("margin"),
-        to_double(F.avg("_m").over(Window.partitionBy(*WEEK_KEY))).alias("week_mean_margin"),
+    g = game_results.select(*WEEK_KEY, "matchup_id", margin.alias("_m"))
+    return with_group_stats(g, WEEK_KEY, _mean=F.avg("_m")).select(
+        *WEEK_KEY, "matchup_id", to_double("_m").alias("margin"), to_double("_mean").alias("week_mean_margin"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from huddle.functions.columns import LEAGUE_KEY, POINTS_SUM, exact_median, pts, to_double
-from huddle.functions.ranking import competition_rank
+from huddle.functions.groups import rank_within, with_group_stats
 
 TEAM_KEY = [*LEAGUE_KEY, "team_id"]
 WEEK_KEY = [*LEAGUE_KEY, "week"]
@@ -17,7 +17,8 @@ SEGMENTS = [(1, 1, 4), (2, 5, 8), (3, 9, 12), (4, 13, 17)]
 
 def team_trend(team_games: DataFrame, teams: DataFrame) -> DataFrame:
     """Each team's weekly score beside the league-week's exact median."""
-    tg = team_games.withColumn("week_median", to_double(exact_median("points_scored", Window.partitionBy(*WEEK_KEY))))
+    tg = with_group_stats(team_games, WEEK_KEY, _median=exact_median("points_scored"))
+    tg = tg.withColumn("week_median", to_double("_median"))
     return tg.join(teams.select(*TEAM_KEY, "team_name"), TEAM_KEY, "left").select(
         *WEEK_KEY, "team_id", "team_name", "points_scored", "week_median"
     )
@@ -28,9 +29,8 @@ def cumulative_vs_mean(team_games: DataFrame) -> DataFrame:
     run = F.sum(pts("points_scored")).over(
         Window.partitionBy(*TEAM_KEY).orderBy("week").rangeBetween(Window.unboundedPreceding, 0)
     ).cast(POINTS_SUM)
-    tg = team_games.withColumn("_run", run)
-    mean = F.avg("_run").over(Window.partitionBy(*WEEK_KEY))
-    return tg.withColumn("_mean", mean).select(
+    tg = with_group_stats(team_games.withColumn("_run", run), WEEK_KEY, _mean=F.avg("_run"))
+    return tg.select(
         *WEEK_KEY, "team_id", to_double("_run").alias("running"), to_double("_mean").alias("week_mean"),
         to_double(F.col("_run") - F.col("_mean")).alias("diff"),
     )
@@ -48,10 +48,8 @@ def segment_totals(team_games: DataFrame, segments=SEGMENTS) -> DataFrame:
     """Team points per season segment, ranked within the league-season and segment."""
     seg = team_games.withColumn("segment", _segment(F.col("week"), segments)).filter(F.col("segment").isNotNull())
     agg = seg.groupBy(*LEAGUE_KEY, "segment", "team_id").agg(F.sum(pts("points_scored")).cast(POINTS_SUM).alias("_t"))
-    return agg.select(
-        *LEAGUE_KEY, "segment", "team_id", to_double("_t").alias("total"),
-        competition_rank([*LEAGUE_KEY, "segment"], "_t").alias("rank"),
-    )
+    ranked = rank_within(agg, [*LEAGUE_KEY, "segment"], "_t", "rank", tiebreak=["team_id"])
+    return ranked.select(*LEAGUE_KEY, "segment", "team_id", to_double("_t").alias("total"), "rank")
 
 
 def score_trend(team_games: DataFrame, z: float = 1.96) -> DataFrame:
@@ -86,13 +84,12 @@ def score_trend(team_games: DataFrame, z: float = 1.96) -> DataFrame:
 def weekly_distribution(team_games: DataFrame) -> DataFrame:
     """Box-plot statistics per league-week: interpolated quartiles, whiskers within 1.5 IQR, outliers.
 
-    The quartiles are a window over the league-week; the whisker aggregate then
-    groups by the same keys, so the data is shuffled once.
+    The quartiles are a grouped aggregate joined back to the scores, and the
+    whiskers a second grouped aggregate; both combine map-side, so a
+    league-week with a huge number of games is never held by one task.
     """
-    w = Window.partitionBy(*WEEK_KEY)
     y = F.col("points_scored").cast("double")
-    q = F.percentile(y, [0.25, 0.5, 0.75]).over(w)
-    tg = team_games.select(*WEEK_KEY, y.alias("_y"), q.alias("_q"))
+    tg = with_group_stats(team_games.select(*WEEK_KEY, y.alias("_y")), WEEK_KEY, _q=F.percentile("_y", [0.25, 0.5, 0.75]))
     q1, q3 = F.col("_q")[0], F.col("_q")[2]
     lo = q1 - 1.5 * (q3 - q1)
     hi = q3 + 1.5 * (q3 - q1)

@@ -44,7 +44,7 @@ def write_csv_snapshots(df: DataFrame, root: str, table: str, week: str = "week"
     base = root.rstrip("/")
     staging = f"{base}/_staging-{uuid.uuid4().hex}"
     spark = df.sparkSession
-    df.write.options(**CSV_OPTIONS).partitionBy("season", week).csv(staging)
+    df.hint("rebalance", "season", week).write.options(**CSV_OPTIONS).partitionBy("season", week).csv(staging)
     for season_dir in list_dirs(spark, staging):
         for week_dir in list_dirs(spark, f"{staging}/{season_dir}"):
             w = week_dir.split("=", 1)[1]

@@ -34,9 +34,16 @@ class LeagueData:
 
 
 def write_by_season(df: DataFrame, path: str, *more_partitions: str) -> None:
-    """Write a table partitioned by season (and more columns), replacing only the partitions written."""
+    """Write a table partitioned by season (and more columns), replacing only the partitions written.
+
+    The ``rebalance`` hint has adaptive execution shuffle the rows by the
+    partition columns into tasks of a target size, splitting a partition that
+    holds a large share of the rows across several tasks. Each folder then
+    gets a few files of a reasonable size, instead of one small file from
+    every task of the plan.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "season", *more_partitions).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("season", *more_partitions)
         .parquet(path)
