@@ -127,27 +127,32 @@ def rosters(roster_entries: DataFrame) -> DataFrame:
     """The current row per league, season, week, team and player.
 
     Greatest ``fetched_at``, then greatest ``applied_total`` with null lowest
-    (struct ordering puts null below any value).
+    (struct ordering puts null below any value). Rows that tie on both are
+    copies, so each column is taken on its own with ``max_by`` over that
+    ordering: a query that uses few roster columns keeps only their
+    aggregates, and the Parquet scan reads only those columns.
     """
-    latest = F.max(
-        F.struct(
-            "fetched_at", "applied_total", "player_name", "position", "lineup_slot_id",
-            "pro_team", "acquisition_date",
-        )
-    ).alias("c")
+    latest = F.struct("fetched_at", "applied_total")
+
+    def current(col: str) -> F.Column:
+        return F.max_by(col, latest)
+
     g = roster_entries.groupBy(
         "league_id", "season", F.col("scoring_period").alias("week"), "team_id", "player_id"
-    ).agg(latest)
+    ).agg(
+        current("player_name").alias("_name"),
+        current("position").alias("position"),
+        current("lineup_slot_id").alias("slot_id"),
+        current("pro_team").alias("pro_team"),
+        F.max(latest)["applied_total"].alias("points"),
+        current("acquisition_date").alias("_acquired"),
+    )
     return g.select(
         "league_id", "season", "week", "team_id", "player_id",
-        F.regexp_replace(F.col("c.player_name"), r"^\s+|\s+$", "").alias("player_name"),
-        F.col("c.position").alias("position"),
-        F.col("c.lineup_slot_id").alias("slot_id"),
-        slot_code(F.col("c.lineup_slot_id")).alias("slot"),
-        F.when(F.col("c.lineup_slot_id") >= 20, 1).otherwise(0).alias("bench"),
-        F.col("c.pro_team").alias("pro_team"),
-        F.col("c.applied_total").alias("points"),
-        epoch_millis_date(F.col("c.acquisition_date")).alias("add_date"),
+        F.regexp_replace(F.col("_name"), r"^\s+|\s+$", "").alias("player_name"),
+        "position", "slot_id", slot_code(F.col("slot_id")).alias("slot"),
+        F.when(F.col("slot_id") >= 20, 1).otherwise(0).alias("bench"),
+        "pro_team", "points", epoch_millis_date(F.col("_acquired")).alias("add_date"),
     )
 
 
