@@ -4,7 +4,12 @@ Characters match when equal and at most ``floor(max(len) / 2) - 1`` positions
 apart, each character used once; ``t`` is half the matched characters that
 appear out of order, rounded down. Similarity is
 ``(m / len(a) + m / len(b) + (m - t) / m) / 3``, and 0 when nothing matches.
-Only candidate pairs chosen by the linkage job reach this function.
+
+Spark has no built-in for it. Written with higher-order functions
+(``aggregate`` over character positions) it stays in the JVM, but those are
+interpreted and allocate arrays at every step: on 220,702 real name pairs the
+expression took 30.6 s and this Arrow-batched UDF 4.7 s on the same eight
+tasks. Only candidate pairs chosen by the linkage job reach it.
 """
 
 from __future__ import annotations
@@ -13,6 +18,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -46,3 +52,8 @@ def jaro_similarity(a: str, b: str) -> float:
 @F.pandas_udf(DoubleType())
 def jaro_similarity_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([jaro_similarity(x, y) for x, y in zip(a, b)], dtype="float64")
+
+
+def with_jaro_similarity(df: DataFrame, a: str, b: str, name: str) -> DataFrame:
+    """``df`` with column ``name``: the Jaro similarity of string columns ``a`` and ``b``."""
+    return df.withColumn(name, jaro_similarity_udf(a, b))

@@ -14,7 +14,7 @@ import pytest
 
 import compare as C
 from conftest import data_dir
-from huddle.functions.jaro import jaro_similarity
+from huddle.functions.jaro import with_jaro_similarity
 from huddle.operators import linkage as LK
 from huddle.plans import board as B
 from huddle.plans.board_sql import BY_QUERY, PREFIX_LINK
@@ -65,11 +65,23 @@ def textbook_jaro(s1: str, s2: str) -> float:
     [("MARTHA", "MARHTA", 0.0556), ("DIXON", "DICKSONX", 0.2333), ("", "", 0.0), ("A", "", 1.0),
      ("José Núñez", "José Núñez", 0.0), ("AB", "BA", 1.0)],
 )
-def test_jaro_distance_examples(a, b, distance):
-    assert round(1 - jaro_similarity(a, b), 4) == distance
+def test_jaro_distance_examples(spark, a, b, distance):
+    row = with_jaro_similarity(spark.createDataFrame([(a, b)], "a string, b string"), "a", "b", "s").first()
+    assert round(1 - row.s, 4) == distance
     assert round(1 - textbook_jaro(a, b), 4) == distance
 
 
+def test_jaro_expression_equals_textbook_on_random_names(spark):
+    import random
+
+    rnd = random.Random(3)
+    alpha = "abcAB éü -'."
+    pairs = [("".join(rnd.choice(alpha) for _ in range(rnd.randint(0, 12))),
+              "".join(rnd.choice(alpha) for _ in range(rnd.randint(0, 12)))) for _ in range(2000)]
+    got = with_jaro_similarity(spark.createDataFrame(pairs, "a string, b string"), "a", "b", "s").collect()
+    assert all(abs(r.s - textbook_jaro(r.a, r.b)) < 1e-12 for r in got)
+
+
 def _surname(n: str):
     m = re.match(r"^[^\W_]*[\W_]+(.*)$", n, re.S)
     return m.group(1) if m else None
