@@ -1,4 +1,4 @@
-"""Small file-system checks on the driver, through Hadoop's FileSystem API.
+"""Small file-system checks on the Spark driver, through Hadoop's FileSystem API.
 
 They work the same on a local disk, HDFS or an object store, because they go
 through the file system the session is configured for. Only metadata is

@@ -1,4 +1,4 @@
-"""Weekly snapshot files in the headered CSV layout of a league's archive.
+"""Weekly snapshot files in a headered CSV layout, one file per season and week.
 
 Layout: ``<root>/season=<season>/<table>_wk<week>.csv``, one snapshot per
 season and week. Null is written as ``NA``; a field holding the delimiter, a
@@ -14,7 +14,7 @@ operation).
 The reader takes the week from the file name. A file whose name carries no
 week number (``roster_wk.csv``) is not a snapshot and is skipped; a
 header-only file gives no rows. A field holding exactly ``NA`` reads back as
-null, as in the archive's other readers.
+null, as in common CSV readers.
 """
 
 from __future__ import annotations
