@@ -54,3 +54,8 @@ def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created earlier in the same run (never an input path)."""
     fs, p = _fs_path(spark, path)
     fs.delete(p, True)
+
+
+def make_dir(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)

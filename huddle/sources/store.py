@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from huddle.sources.files import is_complete, list_dirs
+from huddle.sources.files import exists, is_complete, list_dirs, make_dir
 
 
 class GenerationStore:
@@ -69,11 +69,20 @@ class GenerationStore:
             return list(parts)
         return [r[0] for r in rows.select(self.part).distinct().collect()]
 
-    def _commit(self, rows: DataFrame) -> None:
-        """Write ``rows`` as the next generation; it becomes current when Spark commits it."""
+    def _commit(self, rows: DataFrame, touched: list) -> None:
+        """Write ``rows`` as the next generation of the ``touched`` parts.
+
+        The generation becomes current when Spark commits it. A touched part
+        left with no rows gets an empty folder in the generation, so its older
+        rows stop being current.
+        """
         gens = self._generations()
         target = f"{self.path}/gen={(gens[-1] + 1) if gens else 0}"
         rows.select(*self.schema.fieldNames()).write.mode("overwrite").partitionBy(self.part).parquet(target)
+        for value in touched:
+            part_dir = f"{target}/{self.part}={value}"
+            if not exists(self.spark, part_dir):
+                make_dir(self.spark, part_dir)
 
     def merge(self, updates: DataFrame, fold: Callable[[DataFrame], DataFrame], parts=None) -> None:
         """Fold ``updates`` into the parts they touch and commit them as one new generation.
@@ -88,9 +97,10 @@ class GenerationStore:
             return
         current = self.current_parts()
         stored = self._read_parts({str(v): current[str(v)] for v in touched if str(v) in current})
-        self._commit(fold(stored.unionByName(updates.select(*self.schema.fieldNames()))))
+        self._commit(fold(stored.unionByName(updates.select(*self.schema.fieldNames()))), touched)
 
     def replace(self, rows: DataFrame, parts=None) -> None:
         """Commit ``rows`` as the whole new content of the parts they hold."""
-        if self._touched(rows, parts):
-            self._commit(rows)
+        touched = self._touched(rows, parts)
+        if touched:
+            self._commit(rows, touched)

@@ -56,3 +56,13 @@ def test_merge_survives_a_stopped_generation(spark, tmp_path):
     merge_results_batch(spark, path, df.filter("snapshot_week = 3"))
     assert _collect(stored_results(spark, path)) == _collect(G.current_results(G.game_states(df), with_restated=True))
     assert len(results_store(spark, path).current_parts()) == 1
+
+
+def test_a_part_emptied_by_a_replace_stops_showing_old_rows(spark, tmp_path):
+    from huddle.sources.store import GenerationStore
+
+    schema = "season int, team_id bigint, wins int"
+    store = GenerationStore(spark, str(tmp_path / "standings"), spark.createDataFrame([], schema).schema)
+    store.replace(spark.createDataFrame([(2023, 1, 3), (2024, 2, 5)], schema))
+    store.replace(spark.createDataFrame([], schema), parts=[2023])
+    assert sorted(tuple(r) for r in store.read().collect()) == [(2024, 2, 5)]
