@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from huddle.functions.columns import LEAGUE_KEY, short_number
+from huddle.functions.groups import number_within
 from huddle.operators import draft as D
 from huddle.operators import matchups as M
 from huddle.operators import rosters as R
@@ -42,11 +43,25 @@ def _flag(col: str) -> Column:
     return F.when(F.col(col), F.lit("yes")).otherwise(F.lit(""))
 
 
-def _labelled(df: DataFrame, cells: list[tuple[str, Column]], *order: Column) -> DataFrame:
-    """``df`` reduced to its display cells, numbered in display order per league-season."""
-    row = F.row_number().over(Window.partitionBy(*LEAGUE_KEY).orderBy(*order))
-    return df.select(
-        *LEAGUE_KEY, row.alias("row"),
+def _labelled(
+    df: DataFrame, cells: list[tuple[str, Column]], *order: Column, numbered_by: str | None = None,
+    small: bool = False,
+) -> DataFrame:
+    """``df`` reduced to its display cells, numbered 1..n in display order per league-season.
+
+    A table that already carries its 1..n order (``numbered_by``) reuses it.
+    A top-k table is small after its limit and is numbered by a window; any
+    other table can be as large as a league, so it is numbered by
+    :func:`number_within`, which spreads a large league over several tasks.
+    """
+    if numbered_by is not None:
+        numbered = df.withColumn("row", F.col(numbered_by))
+    elif small:
+        numbered = df.withColumn("row", F.row_number().over(Window.partitionBy(*LEAGUE_KEY).orderBy(*order)))
+    else:
+        numbered = number_within(df, LEAGUE_KEY, list(order), "row")
+    return numbered.select(
+        *LEAGUE_KEY, "row",
         F.array(*[F.struct(F.lit(label).alias("label"), value.alias("text")) for label, value in cells]).alias("cells"),
     )
 
@@ -71,7 +86,7 @@ def recap_table_set(t: LeagueTables, week: int = DEFAULT_WEEK) -> dict[str, Data
         [("Rank", _txt("standing")), ("Team", _txt("team_name")), ("League Pts", _txt("team_points")),
          ("W", _txt("wins")), ("L", _txt("losses")), ("Points For", _num("points_scored")),
          ("Avg", _num("average")), ("Avg Last 3", _num("last3_average"))],
-        F.col("standing"),
+        numbered_by="standing",
     )
 
     results = (
@@ -91,7 +106,7 @@ def recap_table_set(t: LeagueTables, week: int = DEFAULT_WEEK) -> dict[str, Data
         best,
         [("Player", _txt("player_name")), ("Team", _txt("team_name")), ("Points", _num("points")),
          ("Bench", _flag("bench"))],
-        F.col("rank"), F.col("player_id"), F.col("team_id"),
+        F.col("rank"), F.col("player_id"), F.col("team_id"), small=True,
     )
 
     tables["bench_points"] = _labelled(
@@ -120,7 +135,7 @@ def recap_table_set(t: LeagueTables, week: int = DEFAULT_WEEK) -> dict[str, Data
         S.top_scores(games, teams),
         [("Team", _txt("team_name")), ("Week", _txt("week")), ("Points", _num("points_scored")),
          ("Result", _txt("result"))],
-        F.col("rank"), F.col("week"), F.col("team_id"),
+        F.col("rank"), F.col("week"), F.col("team_id"), small=True,
     )
 
     tables["next_week"] = _labelled(
@@ -138,7 +153,7 @@ def recap_table_set(t: LeagueTables, week: int = DEFAULT_WEEK) -> dict[str, Data
         field,
         [("Seed", _txt("seed")), ("Team", _txt("team_name")), ("Opponent", _txt("opponent_name")),
          ("In Field", _flag("in_field")), ("Last Place", _flag("last_place"))],
-        F.col("seed"), F.col("team_id"),
+        numbered_by="seed",
     )
     return tables
 
