@@ -81,3 +81,23 @@ def read_csv_snapshots(spark: SparkSession, root: str, table: str, schema: Struc
             for name in schema.fieldNames()
         ]
     )
+
+
+def read_csv_table(
+    spark: SparkSession, path: str, schema: StructType, renames: dict[str, str] | None = None
+) -> DataFrame:
+    """A headered CSV table read by column name into ``schema``.
+
+    Every field is read as text and converted with ``try_cast``, so ``NA``,
+    ``-`` or any other value that is not of the column's type becomes null
+    instead of failing the job. ``renames`` maps the column names of an older
+    layout to the canonical ones (``{"teamId": "team_id"}``); a canonical
+    column that the file lacks is null. A header-only file gives no rows.
+    """
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    by_name = {(renames or {}).get(c, c): c for c in raw.columns}
+    return raw.select(*[
+        (F.col(f"`{by_name[f.name]}`").try_cast(f.dataType) if f.name in by_name else F.lit(None).cast(f.dataType))
+        .alias(f.name)
+        for f in schema.fields
+    ])

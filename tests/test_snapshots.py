@@ -51,3 +51,30 @@ def test_unnumbered_and_header_only_files(spark, tmp_path):
     body.filter(F.lit(False)).coalesce(1).write.options(**CSV_OPTIONS).csv(f"{root}/season=2023/roster_wk7.csv")
     back = read_csv_snapshots(spark, root, "roster", ROSTER)
     assert _sorted(back) == _sorted(df)
+
+
+def test_csv_table_reader_maps_an_old_layout(spark, tmp_path):
+    from huddle.schemas import TEAMS
+    from huddle.sources.snapshots import read_csv_table
+
+    # Made-up team files: an old layout with camel-case names and no division, and the current layout.
+    old = tmp_path / "teams_old.csv"
+    old.write_text('leagueId,season,teamId,ordinal,abbrev,location,nickname\n'
+                   '7,2020,1,1,AB,"Oak, Hill",Owls\n7,2020,2,-,CD,NA,Crows\n')
+    new = tmp_path / "teams_new.csv"
+    new.write_text("league_id,season,team_id,ordinal,abbrev,location,nickname,division\n"
+                   "7,2021,1,1,AB,Oak Hill,Owls,East\n")
+    header_only = tmp_path / "teams_empty.csv"
+    header_only.write_text("league_id,season,team_id,ordinal,abbrev,location,nickname,division\n")
+    renames = {"leagueId": "league_id", "teamId": "team_id"}
+    got = (
+        read_csv_table(spark, str(old), TEAMS, renames)
+        .unionByName(read_csv_table(spark, str(new), TEAMS))
+        .unionByName(read_csv_table(spark, str(header_only), TEAMS))
+    )
+    assert got.schema == TEAMS
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (7, 2020, 1, 1, "AB", "Oak, Hill", "Owls", None),
+        (7, 2020, 2, None, "CD", None, "Crows", None),
+        (7, 2021, 1, 1, "AB", "Oak Hill", "Owls", "East"),
+    ]
