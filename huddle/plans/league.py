@@ -35,9 +35,9 @@ REWRITTEN_WEEKS = (5, 6)
 class LeagueTables:
     """The canonical league tables of one data folder, derived lazily."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, raw: LeagueData | None = None):
         self.spark = spark
-        self.raw = LeagueData(spark, root)
+        self.raw = raw or LeagueData(spark, root)
 
     @cached_property
     def teams(self) -> DataFrame:
