@@ -58,17 +58,27 @@ def write_csv_snapshots(df: DataFrame, root: str, table: str, week: str = "week"
     remove_own(spark, staging)
 
 
-def read_csv_snapshots(spark: SparkSession, root: str, table: str, schema: StructType, week: str = "week") -> DataFrame:
-    """Every weekly snapshot of ``table`` under ``root``, typed by ``schema``.
+def _week_glob(weeks) -> str:
+    if weeks is None:
+        return "*"
+    return "{" + ",".join(str(int(w)) for w in weeks) + "}"
+
+
+def read_csv_snapshots(
+    spark: SparkSession, root: str, table: str, schema: StructType, week: str = "week", weeks=None
+) -> DataFrame:
+    """Every weekly snapshot of ``table`` under ``root`` (or only those of ``weeks``), typed by ``schema``.
 
     ``schema`` is the canonical table's; its ``season`` and ``week`` come from
     the folder and file names, the other columns from the file in order.
+    Chosen weeks are named in the file pattern, so other weeks are never
+    listed or read.
     """
     in_file = StructType([f for f in schema.fields if f.name not in ("season", week)])
     path_week = rf".*/season=(\d+)/{table}_wk(\d+)\.csv/[^/]*$"
     raw = (
         spark.read.schema(in_file).options(**CSV_OPTIONS)
-        .csv(f"{root.rstrip('/')}/season=*/{table}_wk*.csv")
+        .csv(f"{root.rstrip('/')}/season=*/{table}_wk{_week_glob(weeks)}.csv")
         .withColumn("_path", F.col("_metadata.file_path"))
     )
     numbered = raw.filter(F.col("_path").rlike(path_week))

@@ -78,3 +78,11 @@ def test_csv_table_reader_maps_an_old_layout(spark, tmp_path):
         (7, 2020, 2, None, "CD", None, "Crows", None),
         (7, 2021, 1, 1, "AB", "Oak Hill", "Owls", "East"),
     ]
+
+
+def test_reading_chosen_weeks_only(spark, tmp_path):
+    df = spark.createDataFrame(ROWS, ROSTER)
+    root = str(tmp_path / "csv")
+    write_csv_snapshots(df, root, "roster")
+    back = read_csv_snapshots(spark, root, "roster", ROSTER, weeks=[2, 11])
+    assert sorted((r.season, r.week) for r in back.collect()) == [(2023, 2), (2024, 11)]
