@@ -20,6 +20,8 @@ DEFAULTS = {
     # Streaming state (seen transaction ids, running counts) kept in RocksDB, off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Remove checkpoint files once nothing references them (numbering checkpoints its order).
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
