@@ -14,6 +14,9 @@ updated from ``foreachBatch``:
   deduplication state, counts ADD items per league-week, and stores the
   latest count of every key it updated.
 
+Each micro-batch is persisted inside ``foreachBatch`` while it is used, so
+its plan (and any streaming state it reads) runs once per batch.
+
 Restarts: the checkpoint keeps the source offsets (and, for the adds, the
 deduplication and count state). A micro-batch that is run again after a
 failure writes the same result: folding game states is idempotent, and a
@@ -75,7 +78,11 @@ def start_live_scores(
     games = game_store(spark, store)
 
     def fold_batch(batch: DataFrame, batch_id: int) -> None:
-        games.merge(G.game_states(batch), G.fold_game_states)
+        states = G.game_states(batch).persist()
+        try:
+            games.merge(states, G.fold_game_states)
+        finally:
+            states.unpersist()
 
     return _start(_source(spark, source, MATCHUPS, max_files_per_trigger), fold_batch, checkpoint,
                   "live_scores", trigger)
@@ -116,9 +123,12 @@ def start_standings(
     table = _standings_store(spark, f"{store}/standings", schema)
 
     def fold_batch(batch: DataFrame, batch_id: int) -> None:
-        states = G.game_states(batch)
-        seasons = [r[0] for r in states.select("season").distinct().collect()]
-        games.merge(states, G.fold_game_states, parts=seasons)
+        states = G.game_states(batch).persist()
+        try:
+            seasons = [r[0] for r in states.select("season").distinct().collect()]
+            games.merge(states, G.fold_game_states, parts=seasons)
+        finally:
+            states.unpersist()
         current = games.read().filter(F.col("season").isin(seasons))
         table.replace(standings_of(current, teams), parts=seasons)
 
@@ -156,15 +166,32 @@ def _latest_count(rows: DataFrame) -> DataFrame:
 
 def start_adds(
     spark: SparkSession, source: str, store: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None, trigger: dict | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Stream transaction files into per league-week ADD counts stored at ``store``."""
-    table = GenerationStore(spark, store, ADDS, part="season")
+    """Stream transaction files into per league-week ADD counts stored at ``store``.
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), _latest_count)
+    ``state_partitions`` is the number of partitions of the deduplication and
+    count state. It is fixed when the checkpoint is first written, so it is
+    chosen for the stream rather than taken from whatever shuffle setting the
+    session has (the default); the query then runs in a child session that
+    shares the cluster but has its own SQL settings.
+    """
+    session = spark
+    if state_partitions is not None:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
 
-    counts = adds_counts(_source(spark, source, ROSTER_MOVES, max_files_per_trigger))
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        table = GenerationStore(batch.sparkSession, store, ADDS, part="season")
+        # Persisted: the batch is read twice (its seasons, then the merge), and recomputing it
+        # would run the deduplication and count state again.
+        counts = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        try:
+            table.merge(counts, _latest_count)
+        finally:
+            counts.unpersist()
+
+    counts = adds_counts(_source(session, source, ROSTER_MOVES, max_files_per_trigger))
     writer = (
         counts.writeStream.queryName("adds").outputMode("update")
         .option("checkpointLocation", checkpoint).foreachBatch(store_batch)
