@@ -1,12 +1,13 @@
 """Session settings and the shared work folder.
 
 Derived tables and lineage cuts go under the folder the cluster names in
-``spark.checkpoint.dir``. Only when a session has none (a local run) does the
-library pick a fresh folder of its own.
+``spark.checkpoint.dir``. When a session names none, the default file system is
+used if all machines share it; a folder on this machine only serves a local run.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -27,9 +28,19 @@ DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "huddle") -> SparkSession:
-    """A session with the settings the league jobs assume (UTC, AQE on, no UI)."""
-    b = SparkSession.builder.master(master).appName(app).config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+def build_session(
+    master: str | None = None, shuffle_partitions: int | None = None, app: str = "huddle",
+) -> SparkSession:
+    """A session with the settings the league jobs assume (UTC, AQE on, no UI).
+
+    ``master`` and ``shuffle_partitions`` are set only when given, so a job
+    submitted to a cluster keeps the cluster's own values.
+    """
+    b = SparkSession.builder.appName(app)
+    if master is not None:
+        b = b.master(master)
+    if shuffle_partitions is not None:
+        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in DEFAULTS.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
@@ -38,19 +49,36 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+def default_checkpoint_dir(master: str, default_fs: str, home: str) -> str:
+    """Where checkpoints go when the session names no folder.
+
+    A shared default file system gets a folder in the user's home there. A
+    local one is only good for a job that runs on this machine alone; any
+    other master is refused, because executors would write to their own disks.
+    """
+    if not default_fs.startswith("file:"):
+        return f"{home.rstrip('/')}/huddle-checkpoints"
+    if re.fullmatch(r"local(\[[^\]]*\])?", master):
+        return tempfile.mkdtemp(prefix="huddle-ckpt-")
+    raise ValueError(
+        f"spark.checkpoint.dir is not set and the default file system ({default_fs}) is local to each machine; "
+        f"name a folder that all executors of {master} share"
+    )
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; sets a fresh local one only when none is configured."""
+    """The session's checkpoint folder, set from its configuration or else by :func:`default_checkpoint_dir`."""
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
     if current:
         return configured or current.rsplit("/", 1)[0]
-    if configured:
-        sc.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="huddle-ckpt-")
-    sc.setCheckpointDir(local)
-    return local
+    if not configured:
+        hadoop = sc._jsc.hadoopConfiguration()
+        fs = sc._jvm.org.apache.hadoop.fs.FileSystem.get(hadoop)
+        configured = default_checkpoint_dir(sc.master, str(fs.getUri()) + "/", str(fs.getHomeDirectory()))
+    sc.setCheckpointDir(configured)
+    return configured
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
