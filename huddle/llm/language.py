@@ -117,7 +117,7 @@ def fit_languages(docs: DataFrame, per_language: int = 1500, rates: Rates | None
     y = np.array([languages.index(r.lang) for r in sample], int)
     check = np.random.default_rng(5).random(len(rows)) < 0.2
     fitted = [i for i in range(len(rows)) if not check[i]] or list(range(len(rows)))
-    w, bias = train([rows[i] for i in fitted], y[fitted], BUCKETS, len(languages), rates or Rates(l1=0.02, l2=0.01), passes)
+    w, bias = train([rows[i] for i in fitted], y[fitted], BUCKETS, len(languages), rates or Rates(alpha=1.0, l1=0.1, l2=0.01), passes)
     unseen = [i for i in range(len(rows)) if check[i]] or fitted
     logits = np.array([rows[i][1] @ w[rows[i][0]] + bias for i in unseen]).reshape(-1, len(languages))
     at = np.flatnonzero(w.any(axis=1))
@@ -125,12 +125,18 @@ def fit_languages(docs: DataFrame, per_language: int = 1500, rates: Rates | None
 
 
 def temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of the logits, from 0.05 to 20, under which the labels are likeliest."""
+    """The divisor of the logits, from 0.05 to 20, under which the labels are likeliest.
+
+    One label in ``len(labels) + 2`` counts as unsure, so that a small sample
+    without mistakes doesn't claim certainty.
+    """
     if not len(labels):
         return 1.0
+    unsure = 1 / (len(labels) + 2)
 
     def loss(log_t: float) -> float:
-        return -float(np.log(np.maximum(softmax(logits / np.exp(log_t))[np.arange(len(labels)), labels], 1e-12)).mean())
+        log_p = np.log(np.maximum(softmax(logits / np.exp(log_t)), 1e-30))
+        return -float(((1 - unsure) * log_p[np.arange(len(labels)), labels] + unsure * log_p.mean(axis=1)).mean())
 
     low, high = np.log(0.05), np.log(20.0)
     while high - low > 1e-3:

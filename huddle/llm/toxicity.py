@@ -84,7 +84,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 3000, rate
     sample.sort(key=lambda r: (r.doc_id, r["at"]))
     rows = [np.frombuffer(r["at"], np.int32) for r in sample]
     y = np.array([r.y for r in sample], int)
-    w, b = train([(r, np.ones(len(r))) for r in rows], y, BUCKETS, 2, rates or Rates(alpha=0.3, l1=1.0, l2=1.0), passes)
+    w, b = train([(r, np.ones(len(r))) for r in rows], y, BUCKETS, 2, rates or Rates(alpha=1.0, l1=3.0, l2=0.0), passes)
     shares = np.log((sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 1)) - np.log((np.sum(y == 1) + 1) / (np.sum(y == 0) + 1))
     w = w[:, 1] - w[:, 0]
     at = np.flatnonzero(w)
