@@ -81,3 +81,11 @@ def held_out(doc_id: Column) -> Column:
 def share_of(key: Column, seed: int) -> Column:
     """A number in [0, 1) that a seed and a key fix; spreads keys evenly."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / F.lit(float(1 << 53))
+
+
+def fresh(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until it isn't a column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -150,3 +150,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.column(F.col("text")).alias("p")).select(
         "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score")
     )
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.4) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose language is known with a probability of ``least`` or more."""
+    found = model.column(docs["text"])
+    return docs.where((found["lang"] != UNKNOWN) & (found["score"] >= least))

@@ -20,12 +20,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from huddle.llm import words
-from huddle.llm.columns import text_function
+from huddle.llm.columns import fresh, text_function
 from huddle.llm.components import connected
 from huddle.session import work_dir
 
@@ -161,11 +161,29 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     same words, texts without a word (null: the empty text) only of the same
     text. A null id counts as the highest.
     """
+    return _classes(docs, similarity).drop("row_key")
+
+
+def keep_one_of_each(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that :func:`duplicate_classes` keeps: one of each class."""
+    key = fresh(docs, "row_key")
+    kept = _classes(docs, similarity).where("kept").select(F.col("row_key").alias(key))
+    rows = docs.withColumn(key, _row_key(docs)).join(kept, key, "left_semi")
+    # Rows that repeat both id and text share a key; the join has already brought them together.
+    once = fresh(rows, "once")
+    return rows.withColumn(once, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(once) == 1).drop(key, once)
+
+
+def _row_key(docs: DataFrame) -> Column:
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
+def _classes(docs: DataFrame, similarity: float) -> DataFrame:
     spark = docs.sparkSession
     kind = "same binary, buckets array<long>, places array<long>, short binary, shingles binary"
-    signed = docs.select("doc_id", F.monotonically_increasing_id().alias("v"), text_function(_signer, kind)(F.col("text")).alias("s"))
+    signed = docs.select("doc_id", _row_key(docs).alias("row_key"), F.monotonically_increasing_id().alias("v"), text_function(_signer, kind)(F.col("text")).alias("s"))
     path = f"{work_dir(spark, 'duplicate_classes')}/signed"
-    signed.select("doc_id", "v", "s.*").write.parquet(path)
+    signed.select("doc_id", "row_key", "v", "s.*").write.parquet(path)
     signed = spark.read.parquet(path)
     # Exact copies share one vertex: the least v of their text.
     texts = signed.groupBy("same").agg(F.min("v").alias("v")).select("v", "same")
@@ -178,10 +196,10 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     links = _compared(pairs, vertices.join(needed, "v", "left_semi"), "shingles", _jaccard).where(F.col("near") >= similarity)
     classes = texts.join(connected(links.select("a", "b")), F.col("v") == F.col("vertex"), "left")
     classes = classes.select("same", F.coalesce("component", "v").alias("class"))
-    rows = signed.select("doc_id", "v", "same").join(classes, "same").drop("same")
+    rows = signed.select("doc_id", "row_key", "v", "same").join(classes, "same").drop("same")
     best = rows.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     first = rows.join(best, "class").where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("class").agg(F.min("v").alias("chosen"))
-    return rows.join(best.join(first, "class"), "class").select("doc_id", "class_id", "class_size", (F.col("v") == F.col("chosen")).alias("kept"))
+    return rows.join(best.join(first, "class"), "class").select("doc_id", "class_id", "class_size", "row_key", (F.col("v") == F.col("chosen")).alias("kept"))
 
 
 def _compared(pairs: DataFrame, vertices: DataFrame, what: str, near: Callable) -> DataFrame:

@@ -95,3 +95,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, held_out, score, predicted`` of every document; other columns of ``docs`` are ignored."""
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.column(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def keep_civil(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score below 0.5."""
+    return docs.where(model.column(docs["text"]) < 0.5)
