@@ -48,7 +48,7 @@ def text_function(build: Callable[[], Callable[[str | None], tuple]], fields: st
 
 
 def summed(df: DataFrame, vector: Callable[[Iterator[pa.RecordBatch]], np.ndarray], reducers: int = 32) -> np.ndarray:
-    """The sum over all rows of fixed-length float vectors, one vector per task.
+    """The sum over all rows of fixed-length vectors of 32- or 64-bit floats, one vector per task.
 
     Each task reduces its rows to one vector, ``reducers`` tasks add these up,
     and the driver adds the last ``reducers`` vectors: what it gets is bounded
@@ -58,18 +58,18 @@ def summed(df: DataFrame, vector: Callable[[Iterator[pa.RecordBatch]], np.ndarra
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = vector(batches)
         if v is not None:
-            yield pa.record_batch({"v": pa.array([v.astype(np.float64).tobytes()], pa.binary())})
+            yield pa.record_batch({"bits": pa.array([8 * v.itemsize], pa.int32()), "v": pa.array([v.tobytes()], pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for b in batches:
-            for v in b.column(0):
-                x = np.frombuffer(v.as_py(), np.float64)
-                total = x.copy() if total is None else total + x
+            for bits, v in zip(*b.columns, strict=True):
+                x = np.frombuffer(v.as_py(), f"f{bits.as_py() // 8}").astype(np.float64)
+                total = x if total is None else total + x
         if total is not None:
             yield pa.record_batch({"v": pa.array([total.tobytes()], pa.binary())})
 
-    rows = df.mapInArrow(of_task, "v binary").repartition(reducers).mapInArrow(add, "v binary").collect()
+    rows = df.mapInArrow(of_task, "bits int, v binary").repartition(reducers).mapInArrow(add, "v binary").collect()
     return np.sum([np.frombuffer(r.v, np.float64) for r in rows], axis=0) if rows else np.zeros(0)
 
 

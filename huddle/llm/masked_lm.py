@@ -173,7 +173,7 @@ def train_network(docs: DataFrame, rounds: int = 2, rate: float = 0.1) -> Window
                         n = 0
             if waiting:
                 step()
-            return np.append(np.concatenate([p.ravel() for p in own.parameters()]) * float(seen), seen) if seen else None
+            return np.append(np.concatenate([p.ravel() for p in own.parameters()]) * np.float32(seen), np.float32(seen)) if seen else None
 
         total = summed(docs.select("text"), of_task)
         if not len(total):
