@@ -32,6 +32,12 @@ def to_double(col: str | Column) -> Column:
     return c.cast("double")
 
 
+def exact_mean(col: str | Column) -> Column:
+    """Mean of exact decimals, kept to 18 places, so that rounding it later is the only rounding."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c).cast("decimal(28,8)") / F.count(c).cast("decimal(10,0)")
+
+
 def round_half_even(col: Column, places: int) -> Column:
     """R-style rounding: ties go to the even digit (Spark's round is half-up)."""
     return F.bround(col, places)

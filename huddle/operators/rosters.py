@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from huddle.functions.columns import (
-    LEAGUE_KEY, POINTS_SUM, attach_week, is_bench, pts, round_half_even, to_double,
+    LEAGUE_KEY, POINTS_SUM, attach_week, exact_mean, is_bench, pts, round_half_even, to_double,
 )
 from huddle.functions.groups import rank_within
 from huddle.functions.ranking import best_per_group, top_k_with_ties
@@ -183,7 +183,7 @@ def roster_experience(roster: DataFrame, players: DataFrame, teams: DataFrame, w
         F.col("years_exp").isNotNull()
     )
     agg = known.groupBy(*TEAM_KEY).agg(
-        to_double(round_half_even(F.avg(F.col("years_exp").cast("decimal(10,0)")), 2)).alias("experience")
+        to_double(round_half_even(exact_mean(F.col("years_exp").cast("decimal(10,0)")), 2)).alias("experience")
     )
     return _with_team_name(agg, teams).select(*TEAM_KEY, "team_name", "experience")
 

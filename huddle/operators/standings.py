@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from huddle.functions.columns import (
-    LEAGUE_KEY, POINTS_SUM, attach_week, exact_median, pts, round_half_even, to_double,
+    LEAGUE_KEY, POINTS_SUM, attach_week, exact_mean, exact_median, pts, round_half_even, to_double,
 )
 from huddle.functions.groups import number_within, with_group_stats
 from huddle.functions.ranking import top_k_with_ties
@@ -130,7 +130,7 @@ def victory_margins(game_results: DataFrame) -> DataFrame:
     """Each played game's winning margin and the mean margin of its league-week."""
     margin = F.abs(pts("home_points") - pts("away_points"))
     g = game_results.select(*WEEK_KEY, "matchup_id", margin.alias("_m"))
-    return with_group_stats(g, WEEK_KEY, _mean=F.avg("_m")).select(
+    return with_group_stats(g, WEEK_KEY, _mean=exact_mean("_m")).select(
         *WEEK_KEY, "matchup_id", to_double("_m").alias("margin"), to_double("_mean").alias("week_mean_margin"),
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from huddle.functions.columns import LEAGUE_KEY, POINTS_SUM, exact_median, pts, to_double
+from huddle.functions.columns import LEAGUE_KEY, POINTS_SUM, exact_mean, exact_median, pts, to_double
 from huddle.functions.groups import rank_within, with_group_stats
 
 TEAM_KEY = [*LEAGUE_KEY, "team_id"]
@@ -29,7 +29,7 @@ def cumulative_vs_mean(team_games: DataFrame) -> DataFrame:
     run = F.sum(pts("points_scored")).over(
         Window.partitionBy(*TEAM_KEY).orderBy("week").rangeBetween(Window.unboundedPreceding, 0)
     ).cast(POINTS_SUM)
-    tg = with_group_stats(team_games.withColumn("_run", run), WEEK_KEY, _mean=F.avg("_run"))
+    tg = with_group_stats(team_games.withColumn("_run", run), WEEK_KEY, _mean=exact_mean("_run"))
     return tg.select(
         *WEEK_KEY, "team_id", to_double("_run").alias("running"), to_double("_mean").alias("week_mean"),
         to_double(F.col("_run") - F.col("_mean")).alias("diff"),

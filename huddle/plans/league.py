@@ -23,7 +23,7 @@ from huddle.operators import rosters as R
 from huddle.operators import standings as S
 from huddle.operators import trends as T
 from huddle.session import work_dir
-from huddle.sources.tables import LeagueData, write_by_season
+from huddle.sources.tables import LeagueData, read_back, write_by_season
 
 DEFAULT_WEEK = 10
 # The first season still being played; earlier seasons are complete.
@@ -95,7 +95,7 @@ class LeagueTables:
 def _save(spark: SparkSession, df: DataFrame, job: str, out: str | None, *partitions: str) -> DataFrame:
     path = out or work_dir(spark, job)
     write_by_season(df, path, *partitions)
-    return spark.read.parquet(path).select(*df.columns)
+    return read_back(df, path)
 
 
 # Ingest -----------------------------------------------------------------
@@ -120,7 +120,7 @@ def ingest_results(spark: SparkSession, root: str, out: str | None = None) -> Da
     path = out or work_dir(spark, "results")
     write_by_season(bad, f"{path}/_quarantine")
     write_by_season(good, f"{path}/results")
-    return spark.read.parquet(f"{path}/results").select(*good.columns)
+    return read_back(good, f"{path}/results")
 
 
 def ingest_rosters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -143,7 +143,7 @@ def roster_snapshot_write(
     path = out or work_dir(spark, "roster_snapshots")
     write_by_season(r, path, "week")
     write_by_season(r.filter(F.col("week").isin(*rewrite_weeks)), path, "week")
-    return spark.read.parquet(path).select(*r.columns)
+    return read_back(r, path)
 
 
 def ingest_draft(spark: SparkSession, root: str) -> DataFrame:

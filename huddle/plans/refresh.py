@@ -3,7 +3,8 @@
 For each league-season, ``W`` is its greatest week with a played game. The
 job writes eight outputs for that week, each partitioned by ``season`` and
 ``snapshot_week`` under ``<out>/<output>``, replacing only the partitions of
-this run's weeks (dynamic partition overwrite), and returns a manifest: the
+this run's weeks (dynamic partition overwrite) and in them only the leagues
+that this run places there, and returns a manifest: the
 number of rows each output holds for each league-season.
 
 Layout of ``out``::
@@ -11,6 +12,7 @@ Layout of ``out``::
     _stage/<run_id>/current    current row of every game (lineage cut, shared)
     _stage/<run_id>/rosters    current roster rows (lineage cut, shared)
     <output>/season=/snapshot_week=/   the saved outputs
+    _stage/<run_id>/kept/<output>   rows of other leagues in the partitions to be replaced
     _manifest/<run_id>/<output>        per league-season row counts
 
 The job is restartable. Every step is a Spark write whose commit leaves a
@@ -38,14 +40,13 @@ from huddle.operators import standings as S
 from huddle.plans.league import LeagueTables
 from huddle.schemas import ROSTER
 from huddle.session import work_dir
-from huddle.sources.files import is_complete
-from huddle.sources.tables import write_by_season
+from huddle.sources.files import exists, is_complete
+from huddle.sources.tables import read_back, write_by_season
 
 OUTPUTS = (
     "results", "standings", "top_scores", "rosters", "bench_points", "recent_adds", "scoreboard", "preview",
 )
 MANIFEST_COLUMNS = ["league_id", "season", "output", "snapshot_week", "rows"]
-DEFAULT_RUN = "weekly"
 
 
 class StagedTables(LeagueTables):
@@ -96,18 +97,37 @@ def _snapshot_weeks(weeks: DataFrame) -> DataFrame:
     return weeks.select(*LEAGUE_KEY, F.col("week").alias("snapshot_week"))
 
 
-def write_output(df: DataFrame, weeks: DataFrame, path: str) -> None:
-    """Save one output's rows of this run, tagged and partitioned by their league's refresh week."""
-    tagged = df.join(_snapshot_weeks(weeks), LEAGUE_KEY, "inner")
-    write_by_season(tagged, path, "snapshot_week")
+def write_output(df: DataFrame, weeks: DataFrame, path: str, aside: str) -> DataFrame:
+    """Save one output's rows of this run, tagged and partitioned by their league's refresh week; return the table.
 
-
-def output_manifest(spark: SparkSession, name: str, path: str, weeks: DataFrame) -> DataFrame:
+    A partition of this run's weeks can also hold leagues that this run places
+    in another week. Their saved rows are first copied to ``aside`` and written
+    again with the new ones. A partition that gets no rows at all is emptied.
+    """
+    spark = df.sparkSession
+    snap = _snapshot_weeks(weeks)
+    tagged = df.join(snap, LEAGUE_KEY, "inner")
+    if not exists(spark, path):
+        write_by_season(tagged, path, "snapshot_week")
+        return read_back(tagged, path)
+    part = ["season", "snapshot_week"]
+    saved = read_back(tagged, path).join(snap.select(*part).distinct(), part, "left_semi")
+    if not is_complete(spark, aside):
+        saved.join(snap, [*LEAGUE_KEY, "snapshot_week"], "left_anti").write.mode("overwrite").parquet(aside)
+    before = {tuple(r) for r in saved.select(*part).distinct().collect()}
+    kept = read_back(tagged, aside)
+    write_by_season(tagged.unionByName(kept), path, "snapshot_week")
+    now = {tuple(r) for r in tagged.select(*part).union(kept.select(*part)).distinct().collect()}
+    for season, week in sorted(before - now):
+        spark.createDataFrame([], tagged.drop(*part).schema).write.mode("overwrite").parquet(f"{path}/season={season}/snapshot_week={week}")
+    return read_back(tagged, path)
+
+
+def output_manifest(name: str, saved: DataFrame, weeks: DataFrame) -> DataFrame:
     """Rows the saved output holds for each league-season at its refresh week (0 when none)."""
     snap = _snapshot_weeks(weeks)
     counts = (
-        spark.read.parquet(path)
-        .join(snap, [*LEAGUE_KEY, "snapshot_week"], "left_semi")
+        saved.join(snap, [*LEAGUE_KEY, "snapshot_week"], "left_semi")
         .groupBy(*LEAGUE_KEY, "snapshot_week")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
@@ -117,18 +137,27 @@ def output_manifest(spark: SparkSession, name: str, path: str, weeks: DataFrame)
     )
 
 
+def input_version(t: LeagueTables) -> str:
+    """A run id that changes with the input: the latest fetch and the number of fetched rows."""
+    both = t.raw.matchups.select("fetched_at").union(t.raw.roster_entries.select("fetched_at"))
+    r = both.agg(F.max(F.unix_micros("fetched_at")).alias("latest"), F.count(F.lit(1)).alias("n")).first()
+    return f"{r.latest or 0}-{r.n}"
+
+
 def weekly_refresh_into(
     spark: SparkSession,
     root: str,
     out: str,
-    run_id: str = DEFAULT_RUN,
+    run_id: str | None = None,
     outputs: Iterable[str] = OUTPUTS,
 ) -> DataFrame:
     """Run (or resume) the weekly refresh of ``run_id`` into ``out``; return the manifest so far.
 
-    ``outputs`` limits the run to some outputs; the manifest returned covers
+    Without a ``run_id`` the input names the run: a stopped job started again
+    on the same input resumes, new input starts a new run. ``outputs`` limits the run to some outputs; the manifest returned covers
     every output completed under ``run_id``.
     """
+    run_id = run_id or input_version(LeagueTables(spark, root))
     stage = f"{out}/_stage/{run_id}"
     manifest_root = f"{out}/_manifest/{run_id}"
     t = StagedTables(spark, root, stage)
@@ -139,8 +168,8 @@ def weekly_refresh_into(
         if is_complete(spark, manifest_path):
             continue
         data_path = f"{out}/{name}"
-        write_output(tables[name], weeks, data_path)
-        output_manifest(spark, name, data_path, weeks).write.mode("overwrite").parquet(manifest_path)
+        saved = write_output(tables[name], weeks, data_path, f"{stage}/kept/{name}")
+        output_manifest(name, saved, weeks).write.mode("overwrite").parquet(manifest_path)
     return read_manifest(spark, manifest_root)
 
 
@@ -153,6 +182,6 @@ def read_manifest(spark: SparkSession, manifest_root: str) -> DataFrame:
     return spark.read.parquet(*done).select(*MANIFEST_COLUMNS)
 
 
-def weekly_refresh(spark: SparkSession, root: str, out: str | None = None, run_id: str = DEFAULT_RUN) -> DataFrame:
+def weekly_refresh(spark: SparkSession, root: str, out: str | None = None, run_id: str | None = None) -> DataFrame:
     """The weekly job over a data folder: save all eight outputs and return the manifest."""
     return weekly_refresh_into(spark, root, out or work_dir(spark, "weekly_refresh"), run_id)

@@ -48,3 +48,8 @@ def write_by_season(df: DataFrame, path: str, *more_partitions: str) -> None:
         .partitionBy("season", *more_partitions)
         .parquet(path)
     )
+
+
+def read_back(df: DataFrame, path: str) -> DataFrame:
+    """The table saved at ``path`` with the columns and types of ``df``; it may hold no rows and so no files."""
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

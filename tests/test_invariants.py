@@ -43,12 +43,10 @@ def test_drafted_plus_pickup_is_every_starting_point(spark, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_running_differences_sum_to_zero_each_week(spark, folder):
-    sums, teams = defaultdict(float), defaultdict(int)
+    sums = defaultdict(float)
     for r in L.cumulative_vs_mean(spark, data_dir(folder)).collect():
         sums[(r.league_id, r.season, r.week)] += r.diff
-        teams[(r.league_id, r.season, r.week)] += 1
-    # The weekly mean is kept to six decimal places, so each team's difference carries up to 5e-7 of rounding.
-    assert sums and all(abs(v) <= 5e-7 * teams[k] + 1e-9 for k, v in sums.items())
+    assert sums and all(abs(v) <= 1e-7 for v in sums.values())
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
