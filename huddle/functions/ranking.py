@@ -39,14 +39,3 @@ def top_k_with_ties(
 def best_per_group(df: DataFrame, group: Sequence[str], value: str, descending: bool = True) -> DataFrame:
     """Rows holding the group's best non-null ``value``; tied rows each stay."""
     return top_k_with_ties(df, group, value, 1, descending, rank_col="_best").drop("_best")
-
-
-def competition_rank(group: Sequence[str], value: str, descending: bool = True) -> Column:
-    """rank = 1 + rows of the group strictly better; null values get a null rank."""
-    w = Window.partitionBy(*group).orderBy(_order(value, descending))
-    return F.when(F.col(value).isNotNull(), F.rank().over(w))
-
-
-def ordinal(group: Sequence[str], *order: Column) -> Column:
-    """1..n numbering of each group in the given order (never shared)."""
-    return F.row_number().over(Window.partitionBy(*group).orderBy(*order))

@@ -9,6 +9,8 @@ the small dimension tables.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +57,11 @@ def week_lineups(roster: DataFrame, teams: DataFrame, week=10) -> DataFrame:
     )
 
 
-def recent_adds(roster: DataFrame, calendar: DataFrame, week=10, days: int = 7) -> DataFrame:
-    """Players joined less than ``days`` days before the week's closing date, and the count per league."""
+def recent_adds(roster: DataFrame, calendar: DataFrame, week=10, days: int = 7, before: date | None = None) -> DataFrame:
+    """Players joined less than ``days`` days before the week's closing date, and the count per league.
+
+    ``before`` leaves out players who joined on or after that date.
+    """
     r = attach_week(roster, week).filter((F.col("week") == F.col("_W")) & F.col("add_date").isNotNull())
     cal = calendar.select("season", F.col("week").alias("_W"), F.col("week_date").alias("_as_of"))
     kept = (
@@ -64,6 +69,8 @@ def recent_adds(roster: DataFrame, calendar: DataFrame, week=10, days: int = 7)
         .withColumn("stay", F.datediff(F.col("_as_of"), F.col("add_date")))
         .filter(F.col("stay") < days)
     )
+    if before is not None:
+        kept = kept.filter(F.col("add_date") < F.lit(before))
     counts = kept.groupBy(*LEAGUE_KEY).agg(F.count("*").alias("n_adds"))
     return kept.join(counts, LEAGUE_KEY, "inner").select(
         *PLAYER_KEY, "player_name", "add_date", "stay", "points", "n_adds"

@@ -7,7 +7,7 @@ as decimals and cast to double on output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from huddle.functions.columns import (
@@ -171,6 +171,30 @@ def playoff_field(standings: DataFrame, spots: int = 4) -> DataFrame:
     )
 
 
+def division_playoffs(standings: DataFrame, teams: DataFrame, places: int = 4) -> DataFrame:
+    """Playoff berths by division: each division's best team, then the best others as wild cards.
+
+    All division winners are in, even if they are more than ``places``. Teams
+    without a division can only be wild cards.
+    """
+    s = standings.select(*TEAM_KEY, "team_name", "team_points", "points_scored", "standing").join(
+        teams.select(*TEAM_KEY, "division"), TEAM_KEY, "left"
+    )
+    divisions = s.filter(F.col("division").isNotNull()).groupBy(*LEAGUE_KEY, "division").agg(F.min("standing").alias("standing"))
+    winners = divisions.select(*LEAGUE_KEY, "standing", F.lit("division winner").alias("_berth"))
+    taken = winners.groupBy(*LEAGUE_KEY).agg(F.count(F.lit(1)).alias("_taken"))
+    others = s.join(winners, [*LEAGUE_KEY, "standing"], "left_anti").select(*LEAGUE_KEY, "standing")
+    wild = (
+        top_k_with_ties(others, LEAGUE_KEY, "standing", places, descending=False)
+        .join(taken, LEAGUE_KEY, "left")
+        .filter(F.col("rank") <= places - F.coalesce("_taken", F.lit(0)))
+        .select(*LEAGUE_KEY, "standing", F.lit("wild card").alias("_berth"))
+    )
+    return s.join(winners.unionByName(wild), [*LEAGUE_KEY, "standing"], "left").select(
+        *TEAM_KEY, "team_name", "division", "team_points", "points_scored", "standing", F.col("_berth").alias("berth")
+    )
+
+
 def _score_extremes(team_games: DataFrame, teams: DataFrame, k: int, descending: bool) -> DataFrame:
     ranked = top_k_with_ties(team_games.withColumn("_p", pts("points_scored")), LEAGUE_KEY, "_p", k, descending)
     return ranked.join(teams.select(*TEAM_KEY, "team_name"), TEAM_KEY, "left").select(

@@ -208,6 +208,12 @@ def playoff_field(spark: SparkSession, root: str) -> DataFrame:
     return S.playoff_field(LeagueTables(spark, root).standings)
 
 
+def division_playoffs(spark: SparkSession, root: str, week: int = 13) -> DataFrame:
+    """Division winners and wild cards of every league if its season ended after ``week``."""
+    t = LeagueTables(spark, root)
+    return S.division_playoffs(S.league_standings(t.team_games, t.teams, week), t.teams)
+
+
 def top_scores(spark: SparkSession, root: str) -> DataFrame:
     t = LeagueTables(spark, root)
     return S.top_scores(t.team_games, t.teams)

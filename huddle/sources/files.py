@@ -43,13 +43,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def list_glob(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths matching a glob pattern (empty when nothing matches)."""
-    fs, p = _fs_path(spark, pattern)
-    found = fs.globStatus(p)
-    return [] if found is None else sorted(str(s.getPath()) for s in found)
-
-
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created earlier in the same run (never an input path)."""
     fs, p = _fs_path(spark, path)

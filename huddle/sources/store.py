@@ -78,7 +78,7 @@ class GenerationStore:
         """
         gens = self._generations()
         target = f"{self.path}/gen={(gens[-1] + 1) if gens else 0}"
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").partitionBy(self.part).parquet(target)
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(self.part).parquet(target)
         for value in touched:
             part_dir = f"{target}/{self.part}={value}"
             if not exists(self.spark, part_dir):
