@@ -10,6 +10,8 @@ task in the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,14 +125,15 @@ def team_games(game_results: DataFrame) -> DataFrame:
     )
 
 
-def rosters(roster_entries: DataFrame) -> DataFrame:
+def rosters(roster_entries: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """The current row per league, season, week, team and player.
 
     Greatest ``fetched_at``, then greatest ``applied_total`` with null lowest
     (struct ordering puts null below any value). Rows that tie on both are
     copies, so each column is taken on its own with ``max_by`` over that
     ordering: a query that uses few roster columns keeps only their
-    aggregates, and the Parquet scan reads only those columns.
+    aggregates, and the Parquet scan reads only those columns. ``extra`` names
+    further columns of the saved rows to keep as they are.
     """
     latest = F.struct("fetched_at", "applied_total")
 
@@ -146,13 +149,14 @@ def rosters(roster_entries: DataFrame) -> DataFrame:
         current("pro_team").alias("pro_team"),
         F.max(latest)["applied_total"].alias("points"),
         current("acquisition_date").alias("_acquired"),
+        *[current(c).alias(c) for c in extra],
     )
     return g.select(
         "league_id", "season", "week", "team_id", "player_id",
         F.regexp_replace(F.col("_name"), r"^\s+|\s+$", "").alias("player_name"),
         "position", "slot_id", slot_code(F.col("slot_id")).alias("slot"),
         F.when(F.col("slot_id") >= 20, 1).otherwise(0).alias("bench"),
-        "pro_team", "points", epoch_millis_date(F.col("_acquired")).alias("add_date"),
+        "pro_team", "points", epoch_millis_date(F.col("_acquired")).alias("add_date"), *extra,
     )
 
 

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from huddle.functions.columns import LEAGUE_KEY, POINTS_SUM, attach_week, is_bench, pts, round_half_even, to_double
+from huddle.functions.columns import (
+    BENCH_SLOT, INJURED_SLOT, LEAGUE_KEY, POINTS_SUM, attach_week, is_bench, pts, round_half_even, to_double,
+)
 from huddle.functions.groups import number_within, rank_within
 
 TEAM_WEEK = [*LEAGUE_KEY, "week", "team_id"]
@@ -21,6 +23,7 @@ TEAM_KEY = [*LEAGUE_KEY, "team_id"]
 # Starting quota per position, and the positions that may fill the FLEX.
 QUOTAS = {"QB": 1, "RB": 2, "WR": 2, "TE": 1, "K": 1, "DST": 1}
 FLEX_POSITIONS = ("RB", "WR", "TE")
+RULED_OUT = ("OUT", "INJURY_RESERVE")
 
 
 def _quota() -> F.Column:
@@ -106,3 +109,24 @@ def slot_share(roster: DataFrame, week=10) -> DataFrame:
         *TEAM_KEY, "slot", to_double("_sp").alias("slot_points"),
         F.when(team_total != 0, (F.col("_sp") * 100 / team_total).cast("double")).alias("share"),
     )
+
+
+def lineup_alerts(roster: DataFrame) -> DataFrame:
+    """Starters who are ruled out, with the fit bench player of the team who is projected best for their slot.
+
+    ``roster`` also needs ``injury_status`` and ``projected_total``. The bench
+    is reduced to one player per team, week and slot before the join; of equal
+    projections the smallest player id counts.
+    """
+    out = F.coalesce(F.col("injury_status").isin(*RULED_OUT), F.lit(False))
+    starters = roster.filter(~F.col("slot_id").isin(BENCH_SLOT, INJURED_SLOT) & out)
+    fits = F.when(F.col("position").isin(*FLEX_POSITIONS), F.array("position", F.lit("FLEX"))).otherwise(F.array("position"))
+    best = F.max(F.struct("projected_total", (-F.col("player_id")).alias("minus_id")))
+    stand_ins = (
+        roster.filter((F.col("slot_id") == BENCH_SLOT) & ~out & F.col("projected_total").isNotNull())
+        .withColumn("slot", F.explode(fits)).groupBy(*TEAM_WEEK, "slot").agg(best.alias("_best"))
+    )
+    return starters.join(stand_ins, [*TEAM_WEEK, "slot"], "left").select(
+        *TEAM_WEEK, "player_id", "player_name", "slot", "injury_status",
+        (-F.col("_best.minus_id")).alias("replacement_id"), F.col("_best.projected_total").alias("replacement_projected"),
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from huddle.functions.columns import (
     LEAGUE_KEY, POINTS_SUM, attach_week, exact_mean, is_bench, pts, round_half_even, to_double,
 )
-from huddle.functions.groups import rank_within
+from huddle.functions.groups import rank_within, with_group_stats
 from huddle.functions.ranking import best_per_group, top_k_with_ties
 
 TEAM_KEY = [*LEAGUE_KEY, "team_id"]
@@ -77,6 +77,19 @@ def recent_adds(roster: DataFrame, calendar: DataFrame, week=10, days: int = 7,
     )
 
 
+def best_new_additions(roster: DataFrame, calendar: DataFrame, teams: DataFrame, days: int = 7) -> DataFrame:
+    """The best scorer(s) among the players who joined in the ``days`` days up to a week's closing date.
+
+    ``n_adds`` counts all who joined then; a week in which none of them has points gives no row.
+    """
+    stay = F.datediff(F.col("week_date"), F.col("add_date"))
+    added = roster.join(calendar, ["season", "week"]).filter((stay >= 0) & (stay < days))
+    compared = with_group_stats(added, [*LEAGUE_KEY, "week"], n_adds=F.count(F.lit(1)), _best=F.max(pts("points")))
+    return _with_team_name(compared.filter(pts("points") == F.col("_best")), teams).select(
+        *LEAGUE_KEY, "week", "team_id", "team_name", "player_id", "player_name", "add_date", "points", "n_adds"
+    )
+
+
 def waiver_week_adds(roster: DataFrame, calendar: DataFrame, week=10) -> DataFrame:
     """Players acquired strictly between the closing dates of weeks ``week - 1`` and ``week``, best first."""
     r = attach_week(roster, week).filter(F.col("week") == F.col("_W"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.operators import draft as D
+from huddle.operators import history as H
 from huddle.operators import ingest as I
 from huddle.operators import lineups as LU
 from huddle.operators import matchups as M
@@ -437,3 +438,35 @@ def weekly_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def global_score_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return T.global_score_percentiles(LeagueTables(spark, root).team_games)
+
+
+# History ----------------------------------------------------------------
+
+def season_preview(spark: SparkSession, root: str, week: int = DEFAULT_WEEK) -> DataFrame:
+    """Every game still ahead after ``week``, with both sides' season totals."""
+    t = LeagueTables(spark, root)
+    return M.season_preview(t.schedule, t.team_games, t.teams, week)
+
+
+def best_new_additions(spark: SparkSession, root: str) -> DataFrame:
+    """The best new addition of every league and week."""
+    t = LeagueTables(spark, root)
+    return R.best_new_additions(t.rosters, t.calendar, t.teams)
+
+
+def lineup_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Starters who were ruled out, with the best stand-in from the bench."""
+    entries = LeagueTables(spark, root).raw.roster_entries
+    return LU.lineup_alerts(I.rosters(entries, ("injury_status", "projected_total")))
+
+
+def trade_review(spark: SparkSession, root: str) -> DataFrame:
+    """Who came out ahead in every trade."""
+    t = LeagueTables(spark, root)
+    return H.trade_review(t.moves, t.rosters)
+
+
+def franchise_history(spark: SparkSession, root: str) -> DataFrame:
+    """The all-time record of every team."""
+    t = LeagueTables(spark, root)
+    return H.franchise_history(t.team_games, t.teams)

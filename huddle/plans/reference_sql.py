@@ -724,7 +724,95 @@ SELECT league_id, season, count(*) AS games,
        count(*) FILTER (WHERE CAST(favourite_points AS DECIMAL(12,2)) > CAST(underdog_points AS DECIMAL(12,2))) / count(*) AS accuracy
 FROM rv GROUP BY 1, 2"""
 
+SEASON_PREVIEW = WITH_GAMES + "," + SCHEDULE.replace("cur AS (", "cur2 AS (", 1).replace("FROM cur\n", "FROM cur2\n") + """,
+tot AS (
+  SELECT league_id, season, team_id, sum(CAST(points_scored AS DECIMAL(12,2))) AS p FROM tg WHERE week <= 10 GROUP BY 1, 2, 3
+)
+SELECT s.league_id, s.season, s.week, s.game, s.matchup_id,
+       s.away_team_id, ta.team_name AS away_team_name, CAST(a.p AS DOUBLE) AS away_points,
+       s.home_team_id, th.team_name AS home_team_name, CAST(h.p AS DOUBLE) AS home_points, CAST(abs(a.p - h.p) AS DOUBLE) AS "range"
+FROM sched s
+LEFT JOIN tot a ON a.league_id = s.league_id AND a.season = s.season AND a.team_id = s.away_team_id
+LEFT JOIN tot h ON h.league_id = s.league_id AND h.season = s.season AND h.team_id = s.home_team_id
+LEFT JOIN tm ta ON ta.league_id = s.league_id AND ta.season = s.season AND ta.team_id = s.away_team_id
+LEFT JOIN tm th ON th.league_id = s.league_id AND th.season = s.season AND th.team_id = s.home_team_id
+WHERE s.week > 10"""
+
+BEST_NEW_ADDITIONS = WITH_ROSTERS + "," + CALENDAR + """,
+new AS (
+  SELECT r.*, count(*) OVER w AS n_adds, rank() OVER (w ORDER BY r.points DESC NULLS LAST) AS rk
+  FROM ros r JOIN cal c USING (season, week)
+  WHERE r.add_date BETWEEN c.week_date - 6 AND c.week_date
+  WINDOW w AS (PARTITION BY r.league_id, r.season, r.week)
+)
+SELECT n.league_id, n.season, n.week, n.team_id, t.team_name, n.player_id, n.player_name, n.add_date, n.points, n.n_adds
+FROM new n LEFT JOIN tm t USING (league_id, season, team_id) WHERE n.rk = 1 AND n.points IS NOT NULL"""
+
+LINEUP_ALERTS = """
+WITH r AS (
+  SELECT *, coalesce(injury_status IN ('OUT', 'INJURY_RESERVE'), false) AS ruled_out,
+         CASE lineup_slot_id WHEN 0 THEN 'QB' WHEN 2 THEN 'RB' WHEN 4 THEN 'WR' WHEN 6 THEN 'TE' WHEN 16 THEN 'DST'
+              WHEN 17 THEN 'K' WHEN 20 THEN 'BE' WHEN 21 THEN 'IR' WHEN 23 THEN 'FLEX' END AS slot
+  FROM roster_entries
+  QUALIFY row_number() OVER (PARTITION BY league_id, season, scoring_period, team_id, player_id
+                             ORDER BY fetched_at DESC, applied_total DESC NULLS LAST) = 1
+)
+SELECT s.league_id, s.season, s.scoring_period AS week, s.team_id, s.player_id, trim(s.player_name) AS player_name, s.slot,
+       s.injury_status, b.player_id AS replacement_id, b.projected_total AS replacement_projected
+FROM r s LEFT JOIN r b
+  ON b.league_id = s.league_id AND b.season = s.season AND b.scoring_period = s.scoring_period AND b.team_id = s.team_id
+ AND b.slot = 'BE' AND NOT b.ruled_out AND b.projected_total IS NOT NULL
+ AND (b.position = s.slot OR s.slot = 'FLEX' AND b.position IN ('RB', 'WR', 'TE'))
+WHERE s.slot NOT IN ('BE', 'IR') AND s.ruled_out
+QUALIFY row_number() OVER (PARTITION BY s.league_id, s.season, s.scoring_period, s.team_id, s.player_id
+                           ORDER BY b.projected_total DESC NULLS LAST, b.player_id) = 1"""
+
+TRADE_REVIEW = "WITH " + ROSTERS + ", items AS (" + INGEST_MOVES + """
+), worth AS (
+  SELECT i.*, (SELECT coalesce(sum(CAST(r.points AS DECIMAL(12,2))), 0) FROM ros r
+               WHERE r.league_id = i.league_id AND r.season = i.season AND r.team_id = i.to_team_id
+                 AND r.player_id = i.player_id AND r.week >= i.week AND r.slot <> 'BE') AS p
+  FROM items i WHERE txn_type = 'TRADE' AND player_id IS NOT NULL AND from_team_id IS NOT NULL AND to_team_id IS NOT NULL
+), sides AS (
+  SELECT txn_id, league_id, season, week, to_team_id AS team_id, 1 AS r, 0 AS g, p AS pr, 0 AS pg FROM worth
+  UNION ALL
+  SELECT txn_id, league_id, season, week, from_team_id, 0, 1, 0, p FROM worth
+)
+SELECT txn_id, league_id, season, week, team_id, CAST(sum(r) AS BIGINT) AS players_received, CAST(sum(g) AS BIGINT) AS players_given,
+       CAST(sum(pr) AS DOUBLE) AS points_received, CAST(sum(pg) AS DOUBLE) AS points_given, CAST(sum(pr) - sum(pg) AS DOUBLE) AS gain
+FROM sides GROUP BY 1, 2, 3, 4, 5"""
+
+FRANCHISE_HISTORY = WITH_GAMES + """,
+nr AS (
+  SELECT *, row_number() OVER (PARTITION BY league_id, season, team_id ORDER BY week, matchup_id)
+          - row_number() OVER (PARTITION BY league_id, season, team_id, result ORDER BY week, matchup_id) AS island FROM tg
+), st AS (
+  SELECT league_id, team_id, max(n) AS longest FROM (
+    SELECT league_id, season, team_id, island, count(*) AS n FROM nr WHERE result = 'W' GROUP BY 1, 2, 3, 4) GROUP BY 1, 2
+), champ AS (
+  SELECT league_id, if(home_result = 'W', home_team_id, away_team_id) AS team_id, count(*) AS titles FROM (
+    SELECT * FROM res WHERE week = 17 QUALIFY count(*) OVER (PARTITION BY league_id, season) = 1)
+  WHERE home_result = 'W' OR away_result = 'W' GROUP BY 1, 2
+), se AS (
+  SELECT league_id, team_id, season, sum(CAST(points_scored AS DECIMAL(12,2))) AS p,
+         count(*) FILTER (WHERE result = 'W') AS w, count(*) FILTER (WHERE result = 'L') AS l FROM tg GROUP BY 1, 2, 3
+), best AS (
+  SELECT league_id, team_id, season FROM se QUALIFY row_number() OVER (PARTITION BY league_id, team_id ORDER BY p DESC, season DESC) = 1
+), total AS (
+  SELECT league_id, team_id, max(season) AS latest, count(*) AS seasons, sum(w) AS w, sum(l) AS l, sum(p) AS p FROM se GROUP BY 1, 2
+)
+SELECT a.league_id, a.team_id, t.team_name, CAST(a.seasons AS INTEGER) AS seasons, CAST(a.w AS INTEGER) AS wins,
+       CAST(a.l AS INTEGER) AS losses, CAST(a.p AS DOUBLE) AS points_scored, b.season AS best_season,
+       CAST(coalesce(s.longest, 0) AS INTEGER) AS longest_streak, CAST(coalesce(c.titles, 0) AS INTEGER) AS titles
+FROM total a JOIN best b USING (league_id, team_id) LEFT JOIN st s USING (league_id, team_id) LEFT JOIN champ c USING (league_id, team_id)
+LEFT JOIN tm t ON t.league_id = a.league_id AND t.team_id = a.team_id AND t.season = a.latest"""
+
 BY_QUERY: dict[str, str] = {
+    "season_preview": SEASON_PREVIEW,
+    "best_new_additions": BEST_NEW_ADDITIONS,
+    "lineup_alerts": LINEUP_ALERTS,
+    "trade_review": TRADE_REVIEW,
+    "franchise_history": FRANCHISE_HISTORY,
     "ingest_teams": INGEST_TEAMS,
     "ingest_schedule": INGEST_SCHEDULE,
     "ingest_results": INGEST_RESULTS,
