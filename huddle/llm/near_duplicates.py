@@ -10,7 +10,8 @@ text needs about k log k darts in all, however long it is.
 Bands of coordinates put similar documents into one bucket. Inside a bucket,
 documents are sorted by further coordinates and each is compared with the next
 two, so a bucket of n documents gives fewer than 2 n pairs and can be split over
-many tasks.
+many tasks. Buckets are then searched once more, with a wider reach, for pairs of
+different classes alone.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from huddle.session import work_dir
 COORDINATES = 128
 BANDS, ROWS = 25, 5  # texts of similarity 0.8 share a band with a probability of 0.99995
 SORTED_BY = 4  # further coordinates that order a bucket
+REACH = 8  # how far apart in a bucket's order documents of different classes are compared
 GAP = np.uint64(0xA0761D6478BD642F)
 
 
@@ -133,6 +135,24 @@ def _candidates(banded: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
 
 
+def _strangers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of rows of different classes in one bucket, up to ``REACH`` places apart."""
+    rows = np.zeros((3, 0), np.int64)
+    for batch in batches:
+        rows = np.concatenate([rows[:, -REACH:], [batch.column(i).to_numpy() for i in range(3)]], axis=1)
+        for apart in range(1, min(REACH, rows.shape[1] - 1) + 1):
+            x, y = rows[:, :-apart], rows[:, apart:]
+            found = (x[0] == y[0]) & (x[1] != y[1])
+            yield pa.RecordBatch.from_pydict({"a": x[2][found], "b": y[2][found]})
+
+
+def _candidates_between(banded: DataFrame) -> DataFrame:
+    """Distinct pairs ``a, b`` of vertices of different classes that are near in a bucket (``bucket, class, v, place``)."""
+    dealt = banded.repartitionByRange("bucket", "place", "v").sortWithinPartitions("bucket", "place", "v")
+    pairs = dealt.select("bucket", "class", "v").mapInArrow(_strangers, "a long, b long")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 @F.arrow_udf(DoubleType())
 def _agreement(x: pa.Array, y: pa.Array) -> pa.Array:
     """Share of equal bytes of two short signatures: the similarity, within about 0.04."""
@@ -188,13 +208,12 @@ def _classes(docs: DataFrame, similarity: float) -> DataFrame:
     # Exact copies share one vertex: the least v of their text.
     texts = signed.groupBy("same").agg(F.min("v").alias("v")).select("v", "same")
     vertices = signed.join(texts.select("v"), "v", "left_semi")
-    banded = vertices.select("v", F.explode(F.arrays_zip("buckets", "places")).alias("x"))
-    pairs = _candidates(banded.select("v", F.col("x.buckets").alias("bucket"), F.col("x.places").alias("place")))
-    # Short signatures rule out pairs that are four standard errors below the threshold.
-    pairs = _compared(pairs, vertices, "short", _agreement).where(F.col("near") >= similarity - 0.15).select("a", "b").checkpoint()
-    needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "v")
-    links = _compared(pairs, vertices.join(needed, "v", "left_semi"), "shingles", _jaccard).where(F.col("near") >= similarity)
-    classes = texts.join(connected(links.select("a", "b")), F.col("v") == F.col("vertex"), "left")
+    links = _links(_candidates(_banded(vertices, "v")), vertices, similarity)
+    tied = connected(links)
+    sorted_out = vertices.join(tied, F.col("v") == F.col("vertex"), "left").withColumn("class", F.coalesce("component", "v"))
+    more = _links(_candidates_between(_banded(sorted_out, "class", "v")), vertices, similarity)
+    tied = connected(tied.select(F.col("vertex").alias("a"), F.col("component").alias("b")).union(more))
+    classes = texts.join(tied, F.col("v") == F.col("vertex"), "left")
     classes = classes.select("same", F.coalesce("component", "v").alias("class"))
     rows = signed.select("doc_id", "row_key", "v", "same").join(classes, "same").drop("same")
     best = rows.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
@@ -202,6 +221,21 @@ def _classes(docs: DataFrame, similarity: float) -> DataFrame:
     return rows.join(best.join(first, "class"), "class").select("doc_id", "class_id", "class_size", "row_key", (F.col("v") == F.col("chosen")).alias("kept"))
 
 
+def _banded(vertices: DataFrame, *columns: str) -> DataFrame:
+    """``columns, bucket, place``: every vertex once a band."""
+    each = vertices.select(*columns, F.explode(F.arrays_zip("buckets", "places")).alias("x"))
+    return each.select(*columns, F.col("x.buckets").alias("bucket"), F.col("x.places").alias("place"))
+
+
+def _links(pairs: DataFrame, vertices: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` that are at least so similar."""
+    # Short signatures rule out pairs that are four standard errors below the threshold.
+    pairs = _compared(pairs, vertices, "short", _agreement).where(F.col("near") >= similarity - 0.15).select("a", "b").checkpoint()
+    needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "v")
+    near = _compared(pairs, vertices.join(needed, "v", "left_semi"), "shingles", _jaccard)
+    return near.where(F.col("near") >= similarity).select("a", "b")
+
+
 def _compared(pairs: DataFrame, vertices: DataFrame, what: str, near: Callable) -> DataFrame:
     """``pairs`` with ``near``, made of both vertices' ``what``."""
     x = vertices.select(F.col("v").alias("a"), F.col(what).alias("x"))
