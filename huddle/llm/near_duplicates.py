@@ -1,11 +1,12 @@
 """Near-duplicate documents by DartMinHash signatures, banded joining and an exact check.
 
-A document is a weighted set of its five-word shingles; repeats raise a weight
-a little. Each element owns a region per unit of weight, into which darts arrive
-over time as a Poisson process fixed by the element's hash. A dart names a
-coordinate of the signature, which keeps its earliest dart: two documents agree
-in a coordinate with a probability that is their weighted Jaccard similarity. A
-text needs about k log k darts in all, however long it is.
+A document is the set of its five-word shingles; how often one occurs doesn't
+matter, as in the exact check. Each element owns a region per unit of weight
+(here one), into which darts arrive over time as a Poisson process fixed by the
+element's hash. A dart names a coordinate of the signature, which keeps its
+earliest dart: two documents agree in a coordinate with a probability that is
+their Jaccard similarity. A text needs about k log k darts in all, however long
+it is.
 
 Bands of coordinates put similar documents into one bucket. Inside a bucket,
 documents are sorted by further coordinates and each is compared with the next
@@ -73,12 +74,6 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, k: int = COORDINAT
         until *= 2
 
 
-def weighted_shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct five-word shingles and their weights: 1, and 1 more for each doubling of the count."""
-    found, counts = np.unique(words.shingles(words.word_hashes(text)), return_counts=True)
-    return found, 1 + np.log2(counts).astype(np.int64)
-
-
 def _signer() -> Callable[[str | None], tuple]:
     """text -> its identity, bucket and order within the bucket for each band, short signature, packed shingles."""
 
@@ -88,8 +83,8 @@ def _signer() -> Callable[[str | None], tuple]:
         same = hashlib.blake2b(content, digest_size=16).digest()
         if not len(hashes):
             return same, [], [], b"", b""
-        elements, weights = weighted_shingles(text)
-        signature = words.mix(dart_signature(elements, weights).view(np.uint64))
+        elements = np.unique(words.shingles(hashes))
+        signature = words.mix(dart_signature(elements, np.ones(len(elements), np.int64)).view(np.uint64))
         rolled = np.concatenate([signature, signature[: ROWS + SORTED_BY]])
         buckets, orders = np.zeros(BANDS, np.uint64), np.zeros(BANDS, np.uint64)
         first = np.arange(BANDS) * ROWS
