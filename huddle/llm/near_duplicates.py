@@ -11,8 +11,11 @@ it is.
 Bands of coordinates put similar documents into one bucket. Inside a bucket,
 documents are sorted by further coordinates and each is compared with the next
 two, so a bucket of n documents gives fewer than 2 n pairs and can be split over
-many tasks. Buckets are then searched once more, with a wider reach, for pairs of
-different classes alone.
+many tasks. That ties most copies together. In buckets that still hold several
+classes, every two documents of different classes are then compared: such a
+bucket is cut into blocks, and each two blocks that can hold a new link meet at a
+site of their own. A site returns only links that join classes, so fewer than it
+has documents.
 """
 
 from __future__ import annotations
@@ -34,7 +37,8 @@ from huddle.session import work_dir
 COORDINATES = 128
 BANDS, ROWS = 25, 5  # texts of similarity 0.8 share a band with a probability of 0.99995
 SORTED_BY = 4  # further coordinates that order a bucket
-REACH = 8  # how far apart in a bucket's order documents of different classes are compared
+BLOCK = 250  # about so many documents of a bucket come to a site together
+MARGIN = 0.15  # short signatures rule out pairs that are four standard errors below the threshold
 GAP = np.uint64(0xA0761D6478BD642F)
 
 
@@ -130,22 +134,94 @@ def _candidates(banded: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
 
 
-def _strangers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows of different classes in one bucket, up to ``REACH`` places apart."""
-    rows = np.zeros((3, 0), np.int64)
-    for batch in batches:
-        rows = np.concatenate([rows[:, -REACH:], [batch.column(i).to_numpy() for i in range(3)]], axis=1)
-        for apart in range(1, min(REACH, rows.shape[1] - 1) + 1):
-            x, y = rows[:, :-apart], rows[:, apart:]
-            found = (x[0] == y[0]) & (x[1] != y[1])
-            yield pa.RecordBatch.from_pydict({"a": x[2][found], "b": y[2][found]})
-
+def _sites(banded: DataFrame) -> DataFrame:
+    """``site, class, v``: every two rows of different classes in a bucket (``class, v, bucket``) meet at a site.
 
-def _candidates_between(banded: DataFrame) -> DataFrame:
-    """Distinct pairs ``a, b`` of vertices of different classes that are near in a bucket (``bucket, class, v, place``)."""
-    dealt = banded.repartitionByRange("bucket", "place", "v").sortWithinPartitions("bucket", "place", "v")
-    pairs = dealt.select("bucket", "class", "v").mapInArrow(_strangers, "a long, b long")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    Rows of a bucket's largest class needn't meet each other, so their blocks
+    meet only those of the other classes.
+    """
+    sizes = banded.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n"))
+    mixed = sizes.groupBy("bucket").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+    mixed = mixed.select("bucket", F.col("main.class").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("others"), F.ceil(F.col("main.n") / BLOCK).alias("mains"))
+    rows, mixed_up = banded.join(mixed, "bucket"), F.xxhash64("v")
+    block = F.when(F.col("class") == F.col("main"), F.col("others") + F.pmod(mixed_up, "mains")).otherwise(F.pmod(mixed_up, "others"))
+    rows = rows.withColumn("block", block)
+    met = F.filter(F.sequence(F.lit(0).cast("long"), F.col("others") + F.col("mains") - 1), lambda x: (x != F.col("block")) & (F.least(x, "block") < F.col("others")))
+    rows = rows.select("bucket", "class", "v", "block", F.explode(met).alias("met"))
+    return rows.select(F.xxhash64("bucket", F.least("block", "met"), F.greatest("block", "met")).alias("site"), "class", "v")
+
+
+def _each_site(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of one site after another, from rows in order of their first column."""
+    rest = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rest = pa.concat_batches([rest, batch]) if rest is not None else batch
+        site = rest.column(0).to_numpy()
+        starts = np.flatnonzero(np.append(True, site[1:] != site[:-1])).tolist()
+        for start, end in zip(starts, starts[1:], strict=False):
+            yield rest.slice(start, end - start)
+        rest = rest.slice(starts[-1])
+    if rest is not None:
+        yield rest
+
+
+def _alike(classes: np.ndarray, short: pa.Array, similarity: float) -> np.ndarray:
+    """For every two rows, whether they are of different classes and their short signatures allow the similarity."""
+    signatures = np.frombuffer(b"".join(short.to_pylist()), np.uint8).reshape(-1, COORDINATES)
+    _, kinds, sizes = np.unique(classes, return_inverse=True, return_counts=True)
+    near = np.zeros((len(kinds), len(kinds)), bool)
+    for i in np.flatnonzero(kinds != sizes.argmax()):
+        near[i] = (np.count_nonzero(signatures == signatures[i], axis=1) >= (similarity - MARGIN) * COORDINATES) & (kinds != kinds[i])
+    return near | near.T
+
+
+def _codes(packed: bytes) -> np.ndarray:
+    """Packed shingles as numbers below 2**24."""
+    parts = np.frombuffer(packed, np.uint8).reshape(-1, 3).astype(np.uint32)
+    return parts[:, 0] | parts[:, 1] << np.uint32(8) | parts[:, 2] << np.uint32(16)
+
+
+def _links_between(banded: DataFrame, vertices: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` that join all classes with similar rows in a common bucket (``class, v, bucket``)."""
+
+    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _each_site(batches):
+            found = _alike(rows.column(1).to_numpy(), rows.column(3), similarity).any(axis=1)
+            if found.any():
+                yield rows.filter(pa.array(found))
+
+    def joining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.zeros(1 << 24, bool)
+        for rows in _each_site(batches):
+            group, v = rows.column(1).to_numpy().copy(), rows.column(2).to_numpy()
+            near = _alike(group, rows.column(3), similarity)
+            sets = [_codes(x) for x in rows.column(4).to_pylist()]
+            sizes = np.array([len(x) for x in sets])
+            a, b = [], []
+            # Rows like many others come first: an original ties all its copies at once.
+            for i in np.argsort(-near.sum(axis=1), kind="stable"):
+                others = np.flatnonzero(near[i] & (group != group[i]))
+                if not len(others):
+                    continue
+                marked[sets[i]] = True
+                starts = np.cumsum(sizes[others]) - sizes[others]
+                shared = np.add.reduceat(marked[np.concatenate([sets[j] for j in others])].astype(np.int64), starts)
+                marked[sets[i]] = False
+                linked = others[shared / (sizes[i] + sizes[others] - shared) >= similarity]
+                joined, first = np.unique(group[linked], return_index=True)
+                a += [v[i]] * len(first)
+                b += v[linked[first]].tolist()
+                group[np.isin(group, joined)] = group[i]
+            if a:
+                yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    def dealt(rows: DataFrame, *more: str) -> DataFrame:
+        return rows.join(vertices.select("v", *more), "v").select("site", "class", "v", *more).repartition("site").sortWithinPartitions("site")
+
+    found = dealt(_sites(banded), "short").mapInArrow(promising, "site long, class long, v long, short binary")
+    return dealt(found.drop("short"), "short", "shingles").mapInArrow(joining, "a long, b long")
 
 
 @F.arrow_udf(DoubleType())
@@ -206,7 +282,7 @@ def _classes(docs: DataFrame, similarity: float) -> DataFrame:
     links = _links(_candidates(_banded(vertices, "v")), vertices, similarity)
     tied = connected(links)
     sorted_out = vertices.join(tied, F.col("v") == F.col("vertex"), "left").withColumn("class", F.coalesce("component", "v"))
-    more = _links(_candidates_between(_banded(sorted_out, "class", "v")), vertices, similarity)
+    more = _links_between(_banded(sorted_out, "class", "v"), vertices, similarity)
     tied = connected(tied.select(F.col("vertex").alias("a"), F.col("component").alias("b")).union(more))
     classes = texts.join(tied, F.col("v") == F.col("vertex"), "left")
     classes = classes.select("same", F.coalesce("component", "v").alias("class"))
@@ -224,8 +300,7 @@ def _banded(vertices: DataFrame, *columns: str) -> DataFrame:
 
 def _links(pairs: DataFrame, vertices: DataFrame, similarity: float) -> DataFrame:
     """Those of ``pairs`` that are at least so similar."""
-    # Short signatures rule out pairs that are four standard errors below the threshold.
-    pairs = _compared(pairs, vertices, "short", _agreement).where(F.col("near") >= similarity - 0.15).select("a", "b").checkpoint()
+    pairs = _compared(pairs, vertices, "short", _agreement).where(F.col("near") >= similarity - MARGIN).select("a", "b").checkpoint()
     needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "v")
     near = _compared(pairs, vertices.join(needed, "v", "left_semi"), "shingles", _jaccard)
     return near.where(F.col("near") >= similarity).select("a", "b")
