@@ -1,7 +1,29 @@
-"""Licence notices as they stand in files and on pages, by SPDX identifier."""
+"""Licence notices as they stand in files and on pages, and full licence texts, by SPDX identifier."""
+
+from importlib.resources import files
+
+#: What notices call a licence.
+NAMES: tuple[tuple[str, str], ...] = (
+    ("MIT", "the MIT License"),
+    ("ISC", "the ISC License"),
+    ("Apache-2.0", "the Apache License 2.0"),
+    ("Apache-2.0", "the Apache License, Version 2.0"),
+    ("BSD-2-Clause", "the BSD 2-Clause License"),
+    ("BSD-3-Clause", "the BSD 3-Clause License"),
+    ("GPL-2.0", "the GNU General Public License, version 2"),
+    ("GPL-3.0", "the GNU General Public License, version 3"),
+    ("LGPL-2.1", "the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-3.0", "the GNU Lesser General Public License, version 3"),
+    ("AGPL-3.0", "the GNU Affero General Public License, version 3"),
+    ("MPL-2.0", "the Mozilla Public License 2.0"),
+)
+WORDINGS = (
+    "Licensed under {}.", "Released under {}.", "Distributed under {}.", "This software is released under {}.",
+    "This software is licensed under {}.", "This project is licensed under {}.", "This work is licensed under {}.",
+)
 
 #: Licence and the wording of a notice. A licence can have several.
-TEMPLATES: tuple[tuple[str, str], ...] = (
+NOTICES: tuple[tuple[str, str], ...] = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -14,6 +36,13 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
                 "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+                 "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                     "products derived from this software without specific prior written permission."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -28,3 +57,8 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
 )
+
+TEXTS: tuple[tuple[str, str], ...] = tuple(sorted(
+    (f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in files("huddle.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt")))
+
+TEMPLATES = tuple(dict.fromkeys(NOTICES + tuple((licence, w.format(name)) for licence, name in NAMES for w in WORDINGS) + TEXTS))
