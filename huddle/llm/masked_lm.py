@@ -7,8 +7,9 @@ predicts one of 64 classes of about equal total frequency, and within a class
 words have the probabilities of their corpus counts.
 
 Counts cover every word of the corpus. Training is data-parallel: each task
-trains a copy of the network on its part of the documents, hiding one word in
-eight, and the copies are averaged, weighted by the words they saw.
+trains a copy of the network on its part of the documents, and the copies are
+averaged, weighted by the words they saw. Each round hides other words, and all
+rounds together hide every word once.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ VOCABULARY = 4096
 CLASSES = 64
 WIDTH = 16
 OFFSETS = (-2, -1, 1, 2)
-HIDDEN_SHARE = 8  # one word in so many is hidden in training
 BATCH = 512
 
 
@@ -43,6 +43,12 @@ def contexts(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.stack([padded[at + 2 + o] for o in OFFSETS], axis=1)
 
 
+def hidden_places(ids: np.ndarray, turn: int, rounds: int) -> np.ndarray:
+    """The positions that round ``turn`` of ``rounds`` predicts: each position has one round."""
+    drawn = words.mix(ids.astype(np.uint64) * np.uint64(1 << 20) + np.arange(len(ids), dtype=np.uint64))
+    return np.flatnonzero(drawn % np.uint64(rounds) == turn)
+
+
 @dataclass
 class WindowNetwork:
     """inputs: a vector for each offset and word; out: from the hidden layer to classes.
@@ -148,9 +154,9 @@ def train_network(docs: DataFrame, rounds: int = 2, rate: float = 0.1) -> Window
     table gives an untrained network.
     """
     network = WindowNetwork.start(count_words(docs))
-    for _ in range(rounds):
+    for turn in range(rounds):
 
-        def of_task(batches: Iterator[pa.RecordBatch], begun: WindowNetwork = network) -> np.ndarray | None:
+        def of_task(batches: Iterator[pa.RecordBatch], begun: WindowNetwork = network, turn: int = turn) -> np.ndarray | None:
             own = begun.replaced(np.concatenate([p.ravel() for p in begun.parameters()]))
             waiting: list[tuple[np.ndarray, np.ndarray]] = []
             n = seen = 0
@@ -164,7 +170,7 @@ def train_network(docs: DataFrame, rounds: int = 2, rate: float = 0.1) -> Window
             for batch in batches:
                 for t in each_text(batch.column(0)):
                     ids = tokens(t)
-                    at = np.flatnonzero(words.mix(ids.astype(np.uint64) * np.uint64(1 << 20) + np.arange(len(ids), dtype=np.uint64)) % np.uint64(HIDDEN_SHARE) == 0)
+                    at = hidden_places(ids, turn, rounds)
                     if len(at):
                         waiting.append((contexts(ids, at), ids[at]))
                         n, seen = n + len(at), seen + len(at)
