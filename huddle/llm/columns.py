@@ -13,40 +13,64 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 AT_ONCE = 64
+BYTES_AT_ONCE = 1 << 20
+
+
+def slices(texts: pa.Array) -> Iterator[list[str | None]]:
+    """The values of an Arrow array of strings, at most 64 at a time and, but for single long texts, at most a megabyte."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        full = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + BYTES_AT_ONCE, "right"))
+        stop = min(max(full, start + 1), start + AT_ONCE)
+        yield texts.slice(start, stop - start).to_pylist()
+        start = stop
 
 
 def each_text(texts: pa.Array) -> Iterator[str | None]:
     """The values of an Arrow array of strings, converted a few at a time."""
-    for i in range(0, len(texts), AT_ONCE):
-        yield from texts.slice(i, AT_ONCE).to_pylist()
+    for some in slices(texts):
+        yield from some
 
 
-def text_function(build: Callable[[], Callable[[str | None], tuple]], fields: str) -> Callable[[Column], Column]:
+def texts_function(build: Callable[[], Callable[[list[str | None]], list[tuple]]], fields: str) -> Callable[[Column], Column]:
     """A column function from a text to a struct of ``fields`` (a DDL string).
 
-    ``build`` runs once per task and returns the function for one text.
+    ``build`` runs once per task and returns a function from a few texts to one
+    tuple each. Results leave the task slice by slice, so none are held for long.
     """
     schema = StructType.fromDDL(fields)
     types = [to_arrow_type(f.dataType) for f in schema]
     names = schema.fieldNames()
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        one = build()
+        some = build()
         for texts in batches:
-            rows = [one(t) for t in each_text(texts)]
-            columns = zip(*rows, strict=True) if rows else ([] for _ in types)
-            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+            for part in slices(texts):
+                columns = zip(*some(part), strict=True)
+                yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, schema)
 
 
+def text_function(build: Callable[[], Callable[[str | None], tuple]], fields: str) -> Callable[[Column], Column]:
+    """As :func:`texts_function`, where ``build`` returns a function for one text."""
+
+    def build_some() -> Callable[[list[str | None]], list[tuple]]:
+        one = build()
+        return lambda texts: [one(t) for t in texts]
+
+    return texts_function(build_some, fields)
+
+
 def summed(df: DataFrame, vector: Callable[[Iterator[pa.RecordBatch]], np.ndarray], reducers: int = 32) -> np.ndarray:
     """The sum over all rows of fixed-length vectors of 32- or 64-bit floats, one vector per task.
 

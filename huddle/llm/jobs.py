@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.llm import fingerprints, language, licences, masked_lm, mixing, near_duplicates, page_text, pieces, quality, toxicity
+from huddle.llm import byte_pairs, fingerprints, language, licences, masked_lm, mixing, near_duplicates, page_text, pieces, quality, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -63,6 +63,30 @@ def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
     return piece_digests(_table(spark, root, "documents"), piece_model())
 
 
+def byte_ranks(path: str | None = None) -> bytes:
+    """The content of a rank file; by default the one for many languages in the folder which TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        return f.read()
+
+
+def byte_pair_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every document, by byte-level BPE.
+
+    Other columns are ignored, a null text is an empty one.
+    """
+
+    def digest(encoder: byte_pairs.ByteEncoder, ids: np.ndarray) -> tuple:
+        return len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), hashlib.sha256(encoder.decode(ids)).hexdigest()
+
+    column = byte_pairs.byte_pair_column(ranks, digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return docs.select("doc_id", column(F.col("text")).alias("d")).select("doc_id", "d.*")
+
+
+def byte_pair_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded to byte-level tokens and decoded again, as digests."""
+    return byte_pair_digests(_table(spark, root, "documents"), byte_ranks())
+
+
 def quality_filter(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality measures and whether the rules keep it."""
     return quality.apply_quality_rules(_table(spark, root, "documents"), _table(spark, root, "labels"))
