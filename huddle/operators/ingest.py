@@ -82,13 +82,13 @@ def _checked_games(current: DataFrame, clean_teams: DataFrame) -> DataFrame:
     return g.withColumn("reason", reason).drop("_home_ok", "_away_ok")
 
 
-def _played(current: DataFrame) -> DataFrame:
+def _played(current: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     h, a = pts("home_total"), pts("away_total")
     return current.filter((F.col("home_total") > 0) & (F.col("away_total") > 0)).select(
         "league_id", "season", "week", "matchup_id", "home_team_id", "away_team_id",
         to_double(h).alias("home_points"), to_double(a).alias("away_points"),
         F.when(h > a, "W").otherwise("L").alias("home_result"),
-        F.when(a > h, "W").otherwise("L").alias("away_result"),
+        F.when(a > h, "W").otherwise("L").alias("away_result"), *extra,
     )
 
 
@@ -103,9 +103,12 @@ def results_and_quarantine(current: DataFrame, clean_teams: DataFrame) -> tuple[
     return good, bad
 
 
-def results(current: DataFrame, clean_teams: DataFrame) -> DataFrame:
-    """Current result of every played game (both totals above 0). A tie is L for both sides."""
-    return results_and_quarantine(current, clean_teams)[0]
+def results(current: DataFrame, clean_teams: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Result of every played game (both totals above 0) whose teams are listed. A tie is L for both sides.
+
+    ``extra`` names further columns to keep.
+    """
+    return _played(_checked_games(current, clean_teams).filter(F.col("reason").isNull()), extra)
 
 
 def team_games(game_results: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from huddle.functions.columns import (
@@ -221,3 +221,20 @@ def free_agent_adds(moves: DataFrame, roster: DataFrame, week=10) -> DataFrame:
     return matched.join(counts, LEAGUE_KEY, "inner").select(
         *LEAGUE_KEY, "txn_id", "item_index", "team_id", "player_id", "roster_team_id", "slot", "points", "n_adds"
     )
+
+
+def record_book(roster: DataFrame) -> DataFrame:
+    """Each team's player totals by week, by season and for all time, in one pass, with each player's place on the team.
+
+    ``level`` is ``week``, ``season`` or ``all_time``; the season and week that a level adds up over are null.
+    """
+    player = ["league_id", "team_id", "player_id"]
+    totals = roster.groupingSets([[*player, "season", "week"], [*player, "season"], player], *player, "season", "week").agg(
+        F.when(F.grouping("season") == 1, "all_time").when(F.grouping("week") == 1, "season").otherwise("week").alias("level"),
+        F.coalesce(F.sum(pts("points")), F.lit(0)).cast(POINTS_SUM).alias("_points"), F.count("*").alias("weeks_held"),
+        F.count_if(~is_bench("BE_IR")).alias("weeks_started"),
+    )
+    place = F.rank().over(Window.partitionBy("level", "league_id", "season", "week", "team_id").orderBy(F.desc("_points")))
+    return totals.select(
+        "level", *LEAGUE_KEY, "week", "team_id", "player_id", to_double("_points").alias("points"), "weeks_held", "weeks_started", place.alias("place"),
+    )

@@ -76,6 +76,30 @@ def team_points(team_games: DataFrame, week=10, tolerance: float = 0.1) -> DataF
     )
 
 
+def playoff_clinch(points: DataFrame, current: DataFrame, team_games: DataFrame, teams: DataFrame, week: int, places: int = 4, last_week: int = 15) -> DataFrame:
+    """Who has clinched a playoff place after ``week``, who is out, and the points each team can still reach.
+
+    ``points`` are the league points after ``week``, ``current`` the scheduled
+    games; a game still to play can bring 2 points. Rivals are not compared one by
+    one: league points are small whole numbers, so a league-season needs only the
+    number of teams at each value, however many teams it has.
+    """
+    sides = F.explode(F.array("home_team_id", "away_team_id")).alias("team_id")
+    ahead = current.filter(F.col("week").between(1, last_week)).select(*LEAGUE_KEY, sides, F.lit(1).alias("n"))
+    played = team_games.filter(F.col("week").between(1, week)).select(*TEAM_KEY, F.lit(-1).alias("n"))
+    left = ahead.unionByName(played).groupBy(*TEAM_KEY).agg(F.sum("n").cast("int").alias("games_left"))
+    reach = points.select(*TEAM_KEY, "team_points").join(left, TEAM_KEY).withColumn("max_points", F.col("team_points") + 2 * F.col("games_left"))
+
+    values = reach.select(*LEAGUE_KEY, F.inline(F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("value")) for c in ("team_points", "max_points")])))
+    counts = values.groupBy(*LEAGUE_KEY, "kind", "value").agg(F.count("*").alias("n")).groupBy(*LEAGUE_KEY).agg(F.collect_list(F.struct("kind", "value", "n")).alias("_counts"))
+    rivals = "aggregate(filter(_counts, c -> c.kind = '{}' and c.value {}), 0L, (sum, c) -> sum + c.n)"
+    can_catch = F.expr(rivals.format("max_points", ">= team_points")) - 1  # the team itself is among them
+    out_of_reach = F.expr(rivals.format("team_points", "> max_points"))
+    return reach.join(counts, LEAGUE_KEY).join(teams.select(*TEAM_KEY, "team_name"), TEAM_KEY, "left").select(
+        *TEAM_KEY, "team_name", "team_points", "games_left", "max_points", (can_catch < places).alias("clinched"), (out_of_reach >= places).alias("eliminated"),
+    )
+
+
 def alt_standings(team_games: DataFrame, teams: DataFrame, last_week: int = 15) -> DataFrame:
     """The earlier median table: wins plus weeks strictly above the median, weeks up to ``last_week``."""
     tg = with_week_median(team_games.filter(F.col("week") <= last_week))

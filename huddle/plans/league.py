@@ -9,18 +9,21 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from huddle.operators import audit as A
 from huddle.operators import draft as D
 from huddle.operators import history as H
 from huddle.operators import ingest as I
 from huddle.operators import lineups as LU
 from huddle.operators import matchups as M
+from huddle.operators import published as P
 from huddle.operators import review as RV
 from huddle.operators import rosters as R
+from huddle.operators import rules as RL
 from huddle.operators import standings as S
 from huddle.operators import trends as T
 from huddle.session import work_dir
@@ -470,3 +473,72 @@ def franchise_history(spark: SparkSession, root: str) -> DataFrame:
     """The all-time record of every team."""
     t = LeagueTables(spark, root)
     return H.franchise_history(t.team_games, t.teams)
+
+
+def standings_as_published(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The standings known at each week's close. Every later correction of a score is saved by season as ``<out>/corrections``."""
+    t = LeagueTables(spark, root)
+    path = out or work_dir(spark, "published")
+    write_by_season(P.score_corrections(t.raw.matchups), f"{path}/corrections")
+    return _save(spark, P.standings_as_published(t.raw.matchups, t.teams, t.calendar, t.results), "published", f"{path}/standings")
+
+
+def playoff_clinch(spark: SparkSession, root: str, week: int = 13) -> DataFrame:
+    """Clinched and lost playoff places after ``week``."""
+    t = LeagueTables(spark, root)
+    return S.playoff_clinch(S.team_points(t.team_games, week), t.current, t.team_games, t.teams, week)
+
+
+# Checks and records -----------------------------------------------------
+
+def roster_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every weekly roster against the draft and the moves. The players that differ are saved by season as ``<out>/differences``."""
+    t = LeagueTables(spark, root)
+    path = out or work_dir(spark, "roster_audit")
+    compared = _save(spark, A.roster_differences(t.rosters, t.draft, t.moves), "roster_audit", f"{path}/compared")
+    kind = F.when(F.col("rostered"), "unexplained").otherwise("missing").alias("kind")
+    write_by_season(compared.filter("rostered <> expected").select(*A.TEAM_WEEK, "player_id", kind), f"{path}/differences")
+    return A.roster_audit(compared)
+
+
+def lineup_rules_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Every season under other lineup rules."""
+    t = LeagueTables(spark, root)
+    return RL.replay_rules(t.rosters, t.results)
+
+
+def team_record_book(spark: SparkSession, root: str) -> DataFrame:
+    """Player totals of every team by week, by season and for all time."""
+    return R.record_book(LeagueTables(spark, root).rosters)
+
+
+def roster_table_reads(spark: SparkSession, root: str, week: int = DEFAULT_WEEK, out: str | None = None) -> DataFrame:
+    """The roster queries answered from the saved roster table, stacked: ``query`` names the query of each row.
+
+    The table is partitioned by season and week, so a query about one week reads only that week's files.
+    """
+    t = LeagueTables(spark, root)
+    t.rosters = _save(spark, t.rosters, "rosters", out, "week")
+    answers = {
+        "roster_history": (R.roster_history(t.rosters, t.teams, week), "points"),
+        "week_lineups": (R.week_lineups(t.rosters, t.teams, week), "points"),
+        "recent_adds": (R.recent_adds(t.rosters, t.calendar, week), "points"),
+        "waiver_week_adds": (R.waiver_week_adds(t.rosters, t.calendar, week), "points"),
+        "bench_points": (R.bench_points(t.rosters, t.teams, week), "bench_points"),
+        "season_bench_points": (R.season_bench_points(t.rosters, t.teams, week), "bench_points"),
+        "player_totals": (R.player_totals(t.rosters), "total_points"),
+        "top_players": (R.top_players(t.rosters, week), "points"),
+        "worst_starters": (R.worst_starters(t.rosters, week), "points"),
+        "best_starter_per_team": (R.best_starter_per_team(t.rosters, t.teams, week), "points"),
+    }
+
+    def column(df: DataFrame, name: str, kind: str) -> F.Column:
+        return (F.col(name) if name in df.columns else F.lit(None)).cast(kind).alias(name)
+
+    return reduce(DataFrame.unionByName, [
+        df.select(
+            F.lit(name).alias("query"), "league_id", "season", column(df, "week", "int") if name == "roster_history" else F.lit(None).cast("int").alias("week"),
+            "team_id", column(df, "player_id", "long"), F.col(points).alias("points"),
+        )
+        for name, (df, points) in answers.items()
+    ])

@@ -68,6 +68,10 @@ RANKINGS_RAW = _struct(
 
 SCORING_RULES = _struct(("rule_id", _I), ("kind", _S), ("stat", _S), ("threshold", _I), ("points", _D))
 
+LEAGUE_PAYLOADS = _struct(
+    ("payload_id", _L), ("league_id", _L), ("season", _I), ("scoring_period", _I), ("view", _S), ("fetched_at", _TS), ("body", _S),
+)
+
 TABLES: dict[str, T.StructType] = {
     "teams": TEAMS,
     "matchups": MATCHUPS,
@@ -80,6 +84,7 @@ TABLES: dict[str, T.StructType] = {
     "market_quotes": MARKET_QUOTES,
     "rankings_raw": RANKINGS_RAW,
     "scoring_rules": SCORING_RULES,
+    "league_payloads": LEAGUE_PAYLOADS,
 }
 
 # The canonical weekly roster table produced by ingest and read back from snapshots.
@@ -88,3 +93,9 @@ ROSTER = _struct(
     ("player_name", _S), ("position", _S), ("slot_id", _I), ("slot", _S), ("bench", _I),
     ("pro_team", _S), ("points", _D), ("add_date", T.DateType()),
 )
+
+# Weekly rosters with their teams, as imported from archived files.
+ARCHIVED_ROSTER = _struct(
+    ("league_id", _L), ("season", _I), ("week", _I), ("team_id", _L), ("ordinal", _I), ("team_name", _S), ("division", _S),
+    ("player_name", _S), ("add_date", T.DateType()), ("slot_id", _I), ("bench", _I), ("points", _D),
+)

@@ -19,15 +19,23 @@ null, as in common CSV readers.
 
 from __future__ import annotations
 
+import csv
 import uuid
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from huddle.sources.files import exists, list_dirs, remove_own, rename
 
-CSV_OPTIONS = {"header": "true", "nullValue": "NA", "quote": '"', "escape": '"', "multiLine": "true"}
+# Spark's defaults trim text when writing and guess the line separator, which changes quoted line breaks.
+CSV_OPTIONS = {
+    "header": "true", "nullValue": "NA", "quote": '"', "escape": '"', "multiLine": "true", "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def snapshot_name(table: str, week: int | str) -> str:
@@ -37,9 +45,9 @@ def snapshot_name(table: str, week: int | str) -> str:
 def write_csv_snapshots(df: DataFrame, root: str, table: str, week: str = "week") -> None:
     """Save ``df`` as one CSV snapshot per season and ``week``, replacing those snapshots.
 
-    New snapshots come from one partitioned write, moved into place. A
-    snapshot that already exists is replaced by Spark's overwrite of that one
-    folder, so a weekly refresh that restates a few weeks rewrites only them.
+    All snapshots come from one partitioned write. New ones are moved into
+    place; one that already exists is replaced by Spark's overwrite of that
+    folder from the rows just written, so ``df`` is computed once.
     """
     base = root.rstrip("/")
     staging = f"{base}/_staging-{uuid.uuid4().hex}"
@@ -52,8 +60,7 @@ def write_csv_snapshots(df: DataFrame, root: str, table: str, week: str = "week"
             if not exists(spark, target):
                 rename(spark, f"{staging}/{season_dir}/{week_dir}", target)
                 continue
-            season = season_dir.split("=", 1)[1]
-            rows = df.filter((F.col("season") == int(season)) & (F.col(week) == int(w))).drop("season", week)
+            rows = spark.read.options(**CSV_OPTIONS).csv(f"{staging}/{season_dir}/{week_dir}")
             rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
     remove_own(spark, staging)
 
@@ -93,21 +100,81 @@ def read_csv_snapshots(
     )
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files at ``path``, grouped by the column names in their first line; files without a line are left out.
+
+    Only the first block of each file is read. What reaches the driver is the
+    list of files, which Spark's own reader lists there as well.
+    """
+    m = F.col("_metadata")
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", m["file_path"].alias("file"), m["file_block_start"].alias("start"), F.monotonically_increasing_id().alias("line"),
+    )
+    headers = lines.filter("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    found = {}
+    for r in headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect():
+        columns = next(csv.reader([r.header.removeprefix("\ufeff").rstrip("\r")]))
+        found.setdefault(tuple(columns), []).extend(unquote(f) for f in r.files)
+    return found
+
+
+def read_csv_layouts(
+    spark: SparkSession, path: str, schema: StructType, layouts: Sequence[Mapping[str, str]], file_column: str | None = None,
+) -> DataFrame:
+    """Headered CSV files whose columns changed over time, read by name into ``schema``.
+
+    Each layout maps a file's column names to those of ``schema``; a file has
+    the first layout whose names are all in its header. Columns that no layout
+    names keep their name, those that ``schema`` lacks are ignored, and those that the
+    file lacks are null. A value that isn't of its column's type is null. A
+    header that fits no layout is an error, so that no file is misread.
+    ``file_column`` names a column to add, with the path of each row's file.
+    """
+    parts = []
+    for header, files in _files_by_header(spark, path).items():
+        names = next((layout for layout in layouts if set(layout) <= set(header)), None)
+        if names is None:
+            raise ValueError(f"no layout fits {files[0]}, which has the columns {', '.join(header)}")
+        by_name = {names.get(c, c): c for c in header}
+        raw = spark.read.schema(StructType([StructField(c, StringType()) for c in header])).options(**CSV_OPTIONS).csv(files)
+        parts.append(raw.select(
+            *[
+                (F.col(f"`{by_name[f.name]}`").try_cast(f.dataType) if f.name in by_name else F.lit(None).cast(f.dataType)).alias(f.name)
+                for f in schema.fields
+            ],
+            *([F.col("_metadata.file_path").alias(file_column)] if file_column else []),
+        ))
+    if not parts:
+        extra = [StructField(file_column, StringType())] if file_column else []
+        return spark.createDataFrame([], StructType([*schema.fields, *extra]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_csv_table(
-    spark: SparkSession, path: str, schema: StructType, renames: dict[str, str] | None = None
+    spark: SparkSession, path: str, schema: StructType, renames: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """A headered CSV table read by column name into ``schema``.
+    """Headered CSV files of one table, each read by its own column names into ``schema``.
 
-    Every field is read as text and converted with ``try_cast``, so ``NA``,
-    ``-`` or any other value that is not of the column's type becomes null
-    instead of failing the job. ``renames`` maps the column names of an older
-    layout to the canonical ones (``{"teamId": "team_id"}``); a canonical
-    column that the file lacks is null. A header-only file gives no rows.
+    ``renames`` maps the column names of an older layout to the canonical ones
+    (``{"teamId": "team_id"}``); files in the current layout can lie beside older
+    ones. See :func:`read_csv_layouts` for values and columns that are missing.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
-    by_name = {(renames or {}).get(c, c): c for c in raw.columns}
-    return raw.select(*[
-        (F.col(f"`{by_name[f.name]}`").try_cast(f.dataType) if f.name in by_name else F.lit(None).cast(f.dataType))
-        .alias(f.name)
-        for f in schema.fields
-    ])
+    return read_csv_layouts(spark, path, schema, [renames, {}] if renames else [{}])
+
+
+def read_archive(
+    spark: SparkSession, root: str, table: str, schema: StructType, layouts: Sequence[Mapping[str, str]]
+) -> DataFrame:
+    """Every weekly file of ``table`` under ``root`` whatever its layout, with season and week from its folder and name.
+
+    Besides ``NA``, empty text is null: older files don't tell the two apart.
+    """
+    in_file = StructType([f for f in schema.fields if f.name not in ("season", "week")])
+    path_week = rf".*/season=(\d+)/{table}_wk(\d+)\.csv(/[^/]*)?$"
+    rows = read_csv_layouts(spark, f"{root.rstrip('/')}/season=*/{table}_wk*.csv", in_file, layouts, "_path")
+    text = {f.name: F.nullif(F.col(f.name), F.lit("")) for f in in_file.fields if isinstance(f.dataType, StringType)}
+    return (
+        rows.filter(F.col("_path").rlike(path_week)).withColumns(text)
+        .withColumns({name: F.regexp_extract("_path", path_week, i).cast("int") for i, name in enumerate(("season", "week"), 1)})
+        .select(*schema.fieldNames())
+    )

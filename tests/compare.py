@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = [
     "teams", "matchups", "roster_entries", "draft_picks", "roster_moves", "week_dates",
-    "players", "stat_projections", "market_quotes", "rankings_raw", "scoring_rules",
+    "players", "stat_projections", "market_quotes", "rankings_raw", "scoring_rules", "league_payloads",
 ]
 
 

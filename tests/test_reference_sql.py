@@ -12,8 +12,9 @@ import pytest
 import compare as C
 from conftest import data_dir
 from huddle.plans import league as L
-from huddle.plans.reference_sql import BY_QUERY
+from huddle.plans import reference_sql, season_sql
 
+BY_QUERY = reference_sql.BY_QUERY | season_sql.BY_QUERY
 FOLDERS = ["odd", "sf0.001"]
 
 
