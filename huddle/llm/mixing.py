@@ -113,6 +113,7 @@ def mix_sources(docs: DataFrame, plan: DataFrame, copy: str = "copy", position:
     turns = F.when(uses > 0, F.sequence(F.lit(0), uses - 1)).otherwise(F.array().cast("array<int>"))
     place = F.transform(turns, lambda t: F.struct(t.alias("turn"), ((t + F.when(t < whole, _shares(doc_id, t)).otherwise(
         _shares(doc_id, whole) / F.col("mix_plan.cut") * (F.col("mix_plan.epochs") - whole))) / F.col("mix_plan.epochs")).alias("at")))
-    joined = d.join(p, F.col("mixed_docs.source").eqNullSafe(F.col("mix_plan.source")))
+    # The plan was made from a list on the driver, one row a source, so it can be sent to every task.
+    joined = d.join(F.broadcast(p), F.col("mixed_docs.source").eqNullSafe(F.col("mix_plan.source")))
     rows = joined.select("mixed_docs.*", F.explode(place).alias(f"{copy}_{position}"))
     return rows.withColumns({copy: F.col(f"{copy}_{position}.turn"), position: F.col(f"{copy}_{position}.at")}).drop(f"{copy}_{position}")
