@@ -58,6 +58,21 @@ def number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     )
 
 
+def number_by_id(df: DataFrame, group: Sequence[str], key: str, name: str, span: int = 8192) -> DataFrame:
+    """Adds ``name``: 1..n numbering of each group's rows by a whole-number ``key`` that is unique in the group.
+
+    Rows are numbered within spans of ``span`` keys, which bounds what a task
+    holds of one group, and then moved up by the rows in earlier spans. Filters on the group
+    still reach the input, unlike with :func:`number_within`.
+    """
+    parts = df.withColumn("_span", F.floor(F.col(key) / F.lit(span)))
+    sizes = parts.groupBy(*group, "_span").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, "_span", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*group, "_span").orderBy(key))
+    return parts.withColumn("_place", place).join(offsets, [*group, "_span"]).withColumn(name, (F.col("_place") + F.col("_before")).cast("int")).drop("_span", "_place", "_before")
+
+
 def rank_within(
     df: DataFrame, group: Sequence[str], value: str, name: str, descending: bool = True,
     tiebreak: Sequence[str] = (),

@@ -53,6 +53,11 @@ def pickup_points(sources: DataFrame) -> DataFrame:
     return sources.select(*TEAM_KEY, "pickup_points", "player_weeks")
 
 
+def best_holders(totals: DataFrame) -> DataFrame:
+    """The team(s) for which each player scored most in a season; ties each stay."""
+    return best_per_group(totals, [*LEAGUE_KEY, "player_id"], "total_points")
+
+
 def draft_value(draft: DataFrame, totals: DataFrame) -> DataFrame:
     """Each pick with the season total of every team that held the player (null if never rostered)."""
     held = totals.select(*LEAGUE_KEY, "player_id", F.col("team_id").alias("holding_team_id"), "total_points")

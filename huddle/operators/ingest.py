@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from huddle.functions.columns import LEAGUE_KEY, epoch_millis_date, pts, slot_code, to_double, utc_date
+from huddle.functions.groups import number_by_id
 
 
 def teams(raw_teams: DataFrame) -> DataFrame:
@@ -58,10 +59,9 @@ def current_matchups(matchups: DataFrame) -> DataFrame:
 
 def schedule(current: DataFrame) -> DataFrame:
     """Every scheduled game, numbered 1, 2, ... within its league-season-week by matchup id."""
-    w = Window.partitionBy("league_id", "season", "week").orderBy("matchup_id")
-    return current.select(
-        "league_id", "season", "week", F.row_number().over(w).alias("game"),
-        "matchup_id", "home_team_id", "away_team_id",
+    games = current.select("league_id", "season", "week", "matchup_id", "home_team_id", "away_team_id")
+    return number_by_id(games, ["league_id", "season", "week"], "matchup_id", "game").select(
+        "league_id", "season", "week", "game", "matchup_id", "home_team_id", "away_team_id",
     )
 
 

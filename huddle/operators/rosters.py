@@ -19,11 +19,18 @@ from huddle.functions.columns import (
 )
 from huddle.functions.groups import rank_within, with_group_stats
 from huddle.functions.ranking import best_per_group, top_k_with_ties
+from huddle.session import ensure_checkpoint_dir
 
 TEAM_KEY = [*LEAGUE_KEY, "team_id"]
 PLAYER_KEY = [*TEAM_KEY, "player_id"]
 
 
+def _computed_once(df: DataFrame) -> DataFrame:
+    """A few rows picked from the roster table, saved so that listing and counting them scans it once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _points_total(col: str = "points") -> F.Column:
     """Sum of points with nulls skipped; 0 when every value is null."""
     return to_double(F.coalesce(F.sum(pts(col)).cast(POINTS_SUM), F.lit(0).cast(POINTS_SUM)))
@@ -71,6 +78,7 @@ def recent_adds(roster: DataFrame, calendar: DataFrame, week=10, days: int = 7,
     )
     if before is not None:
         kept = kept.filter(F.col("add_date") < F.lit(before))
+    kept = _computed_once(kept)
     counts = kept.groupBy(*LEAGUE_KEY).agg(F.count("*").alias("n_adds"))
     return kept.join(counts, LEAGUE_KEY, "inner").select(
         *PLAYER_KEY, "player_name", "add_date", "stay", "points", "n_adds"
@@ -216,7 +224,7 @@ def free_agent_adds(moves: DataFrame, roster: DataFrame, week=10) -> DataFrame:
     on_roster = _in_week(roster, week).select(
         *LEAGUE_KEY, "week", "player_id", F.col("team_id").alias("roster_team_id"), "slot", "points"
     )
-    matched = adds.join(on_roster, [*LEAGUE_KEY, "week", "player_id"], "inner")
+    matched = _computed_once(adds.join(on_roster, [*LEAGUE_KEY, "week", "player_id"], "inner"))
     counts = matched.groupBy(*LEAGUE_KEY).agg(F.count("*").alias("n_adds"))
     return matched.join(counts, LEAGUE_KEY, "inner").select(
         *LEAGUE_KEY, "txn_id", "item_index", "team_id", "player_id", "roster_team_id", "slot", "points", "n_adds"

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from huddle.functions.columns import LEAGUE_KEY, POINTS_SUM, exact_mean, exact_median, pts, to_double
+from huddle.functions.columns import LEAGUE_KEY, POINTS_SUM, exact_mean, exact_median, is_bench, pts, to_double
 from huddle.functions.groups import rank_within, with_group_stats
 
 TEAM_KEY = [*LEAGUE_KEY, "team_id"]
@@ -113,3 +115,31 @@ def global_score_percentiles(team_games: DataFrame, accuracy: int = 10_000) -> D
     return team_games.groupBy("season", "week").agg(F.count("*").alias("n"), p.alias("_p")).select(
         "season", "week", "n", F.col("_p")[0].alias("p10"), F.col("_p")[1].alias("p50"), F.col("_p")[2].alias("p90")
     )
+
+
+def position_summaries(roster: DataFrame, k: int = 800) -> DataFrame:
+    """One quantile sketch of all starters' scores per season, week and position.
+
+    Sketches merge, so any range of weeks can be answered from them without the
+    scores. With ``k`` = 800 a rank is off by some 0.4 % of the scores; up to ``k`` scores are exact.
+    """
+    scores = roster.filter("points is not null").filter(~is_bench("BE_IR"))
+    return scores.groupBy("season", "week", "position").agg(F.kll_sketch_agg_double(pts("points").cast("double"), k).alias("sketch"))
+
+
+def position_score_ranges(summaries: DataFrame, shares: Sequence[float] = (0.1, 0.25, 0.5, 0.75, 0.9)) -> DataFrame:
+    """Percentiles for every range of weeks whose first and last week have a summary.
+
+    Each summary is added once to the running merge of every earlier first week,
+    so there is one merge for each range.
+    """
+    key = ["season", "position"]
+    starts = summaries.select(*key, F.col("week").alias("from_week"))
+    growing = Window.partitionBy(*key, "from_week").orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    merged = starts.join(summaries, key).filter("week >= from_week").select(
+        *key, "from_week", F.col("week").alias("to_week"), F.kll_merge_agg_double("sketch").over(growing).alias("all"),
+    )
+    return merged.select(
+        *key, "from_week", "to_week", F.kll_sketch_get_n_double("all").alias("n"),
+        *[F.kll_sketch_get_quantile_double("all", F.lit(p)).alias(f"p{p * 100:.0f}") for p in shares],
+    )

@@ -395,7 +395,7 @@ def season_review(
 
 def best_pick_per_round(spark: SparkSession, root: str) -> DataFrame:
     t = LeagueTables(spark, root)
-    return D.best_pick_per_round(D.draft_value(t.draft, t.player_totals))
+    return D.best_pick_per_round(D.draft_value(t.draft, D.best_holders(t.player_totals)))
 
 
 # Lineups ----------------------------------------------------------------
@@ -439,6 +439,11 @@ def weekly_distribution(spark: SparkSession, root: str) -> DataFrame:
     return T.weekly_distribution(LeagueTables(spark, root).team_games)
 
 
+def position_score_ranges(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Percentiles of starters' scores by position for every range of weeks, from weekly summaries saved by season."""
+    return T.position_score_ranges(_save(spark, T.position_summaries(LeagueTables(spark, root).rosters), "position_summaries", out))
+
+
 def global_score_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return T.global_score_percentiles(LeagueTables(spark, root).team_games)
 

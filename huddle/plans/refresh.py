@@ -26,7 +26,7 @@ at job commit.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,17 +79,17 @@ def refresh_weeks(game_results: DataFrame) -> DataFrame:
     return game_results.groupBy(*LEAGUE_KEY).agg(F.max("week").alias("week"))
 
 
-def output_tables(t: LeagueTables, weeks: DataFrame) -> dict[str, DataFrame]:
-    """The eight outputs, each as its own query defines it, for each league-season's week."""
+def output_tables(t: LeagueTables, weeks: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """The eight outputs, each as its own query defines it, for each league-season's week; made only when called."""
     return {
-        "results": t.results,
-        "standings": t.standings,
-        "top_scores": S.top_scores(t.team_games, t.teams),
-        "rosters": R.week_lineups(t.rosters, t.teams, weeks),
-        "bench_points": R.bench_points(t.rosters, t.teams, weeks),
-        "recent_adds": R.recent_adds(t.rosters, t.calendar, weeks),
-        "scoreboard": M.scoreboard(t.results, t.teams),
-        "preview": M.matchup_preview(t.schedule, t.team_games, t.teams, weeks),
+        "results": lambda: t.results,
+        "standings": lambda: t.standings,
+        "top_scores": lambda: S.top_scores(t.team_games, t.teams),
+        "rosters": lambda: R.week_lineups(t.rosters, t.teams, weeks),
+        "bench_points": lambda: R.bench_points(t.rosters, t.teams, weeks),
+        "recent_adds": lambda: R.recent_adds(t.rosters, t.calendar, weeks),
+        "scoreboard": lambda: M.scoreboard(t.results, t.teams),
+        "preview": lambda: M.matchup_preview(t.schedule, t.team_games, t.teams, weeks),
     }
 
 
@@ -138,10 +138,18 @@ def output_manifest(name: str, saved: DataFrame, weeks: DataFrame) -> DataFrame:
 
 
 def input_version(t: LeagueTables) -> str:
-    """A run id that changes with the input: the latest fetch and the number of fetched rows."""
+    """A run id that changes with the input.
+
+    Fetched rows change with their latest fetch and their number. Teams and week
+    dates carry no fetch time, so their content counts, whatever the order of rows.
+    """
     both = t.raw.matchups.select("fetched_at").union(t.raw.roster_entries.select("fetched_at"))
     r = both.agg(F.max(F.unix_micros("fetched_at")).alias("latest"), F.count(F.lit(1)).alias("n")).first()
-    return f"{r.latest or 0}-{r.n}"
+    parts = [f"{r.latest or 0}-{r.n}"]
+    for table in (t.raw.teams, t.raw.week_dates):
+        content = F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)")).cast("string")
+        parts.append(f"{(table.agg(content.alias('sum')).first().sum or '0').replace('-', 'm')}")
+    return "-".join(parts)
 
 
 def weekly_refresh_into(
@@ -168,7 +176,7 @@ def weekly_refresh_into(
         if is_complete(spark, manifest_path):
             continue
         data_path = f"{out}/{name}"
-        saved = write_output(tables[name], weeks, data_path, f"{stage}/kept/{name}")
+        saved = write_output(tables[name](), weeks, data_path, f"{stage}/kept/{name}")
         output_manifest(name, saved, weeks).write.mode("overwrite").parquet(manifest_path)
     return read_manifest(spark, manifest_root)
 

@@ -13,6 +13,8 @@ updated from ``foreachBatch``:
 * :func:`start_adds` drops repeated transactions with Spark's streaming
   deduplication state, counts ADD items per league-week, and stores the
   latest count of every key it updated.
+* :func:`start_pickups` joins two streams, transactions and rosters, so that
+  an added player meets the roster row of that week whichever arrives first.
 
 Each micro-batch is persisted inside ``foreachBatch`` while it is used, so
 its plan (and any streaming state it reads) runs once per batch.
@@ -31,13 +33,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from huddle.functions.columns import LEAGUE_KEY
 from huddle.operators import games as G
 from huddle.operators import ingest as I
 from huddle.operators import standings as S
-from huddle.schemas import MATCHUPS, ROSTER_MOVES
+from huddle.schemas import MATCHUPS, ROSTER_ENTRIES, ROSTER_MOVES
 from huddle.sources.store import GenerationStore
 
 STANDINGS_COLUMNS = [
@@ -202,3 +204,57 @@ def start_adds(
 def stream_adds(spark: SparkSession, store: str) -> DataFrame:
     """The current ADD counts kept by :func:`start_adds`."""
     return GenerationStore(spark, store, ADDS, part="season").read().drop("batch_id")
+
+
+# Pickups -------------------------------------------------------------------
+
+PICKUPS = StructType([
+    StructField("txn_id", LongType()), StructField("item_index", IntegerType()), *[ROSTER_ENTRIES[c] for c in ("league_id", "season")],
+    StructField("week", IntegerType()), *[ROSTER_ENTRIES[c] for c in ("team_id", "player_id", "lineup_slot_id", "applied_total", "fetched_at")],
+])
+
+
+def pickup_rows(moves: DataFrame, entries: DataFrame, within: str | None = None) -> DataFrame:
+    """Every ADD item of an executed transaction with each saved roster row of the player on that team in that week."""
+    adds = moves.filter(F.col("status") == "EXECUTED").select(
+        "txn_id", "processed_at", *LEAGUE_KEY, F.col("scoring_period").alias("week"), F.posexplode("items").alias("place", "item")
+    ).filter("item.type = 'ADD'").select(
+        "txn_id", (F.col("place") + 1).alias("item_index"), "processed_at", *LEAGUE_KEY, "week", F.col("item.to_team_id").alias("team_id"), F.col("item.player_id").alias("player_id"),
+    )
+    rows = entries.select(*LEAGUE_KEY, F.col("scoring_period").alias("week"), "team_id", "player_id", "lineup_slot_id", "applied_total", "fetched_at")
+    key = [*LEAGUE_KEY, "week", "team_id", "player_id"]
+    if within is None:
+        return adds.join(rows, key).select(*PICKUPS.fieldNames())
+    a, r = adds.withWatermark("processed_at", within).alias("a"), rows.withWatermark("fetched_at", within).alias("r")
+    same = [F.col(f"a.{c}") == F.col(f"r.{c}") for c in key]
+    near = F.expr(f"r.fetched_at between a.processed_at - interval {within} and a.processed_at + interval {within}")
+    return a.join(r, [*same, near]).select("txn_id", "item_index", *[F.col(f"r.{c}") for c in PICKUPS.fieldNames()[2:]])
+
+
+def start_pickups(
+    spark: SparkSession, moves: str, entries: str, table: str, checkpoint: str, within: str | None = None,
+    max_files_per_trigger: int | None = None, trigger: dict | None = None, state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Join the streams of transaction files and roster files, in any order of arrival, into the table at ``table``.
+
+    Matches are only appended, each batch once, so a batch costs the same however much is stored;
+    :func:`stream_pickups` picks the latest. Both sides are kept as state, as either can come first and rosters are
+    corrected later. ``within`` (such as ``21 days``) limits that: an add then only meets
+    rosters fetched at most so long before or after it, and older state is dropped.
+    ``state_partitions`` is as in :func:`start_adds`.
+    """
+    session = spark
+    if state_partitions is not None:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    sources = [_source(session, folder, schema, max_files_per_trigger) for folder, schema in ((moves, ROSTER_MOVES), (entries, ROSTER_ENTRIES))]
+    writer = pickup_rows(*sources, within).writeStream.queryName("pickups").outputMode("append").format("parquet")
+    return writer.option("checkpointLocation", checkpoint).option("path", table).trigger(**(trigger or {"availableNow": True})).start()
+
+
+def stream_pickups(spark: SparkSession, table: str) -> DataFrame:
+    """What every added player did for the new team that week, by the latest roster row that has arrived."""
+    latest = F.max_by(F.struct("lineup_slot_id", "applied_total"), F.struct("fetched_at", "applied_total")).alias("v")
+    return spark.read.schema(PICKUPS).parquet(table).groupBy("txn_id", "item_index", *LEAGUE_KEY, "week", "team_id", "player_id").agg(latest).select(
+        "txn_id", "item_index", *LEAGUE_KEY, "week", "team_id", "player_id", F.col("v.lineup_slot_id").alias("slot_id"), F.col("v.applied_total").alias("points"),
+    )

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from huddle.functions.groups import number_within, rank_within, with_group_stats
+from huddle.functions.groups import number_by_id, number_within, rank_within, with_group_stats
 
 
 def _rows():
@@ -45,3 +45,10 @@ def test_group_stats_equal_per_group_values(spark):
     for r in out:
         assert r.n == sizes[r.g]
         assert abs(r.mean - sums[r.g] / counts[r.g]) < 1e-9
+
+
+def test_numbering_by_id_spans_tasks(spark):
+    ids = {1: random.Random(3).sample(range(-500, 50_000), 4000), 2: [7], 3: [8191, 8192, 16384]}
+    df = spark.createDataFrame([(g, i) for g, some in ids.items() for i in some], "g int, id long")
+    got = {(r.g, r.id): r.n for r in number_by_id(df, ["g"], "id", "n", span=1000).collect()}
+    assert got == {(g, i): n for g, some in ids.items() for n, i in enumerate(sorted(some), 1)}

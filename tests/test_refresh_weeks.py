@@ -68,3 +68,21 @@ def test_tables_without_rows_are_read_back_with_their_columns(spark, tmp_path):
     assert standings.count() == 0 and "team_points" in standings.columns
     review = L.season_review(spark, root)
     assert review.count() == 0 and "league_id" in review.columns
+
+
+def test_corrected_names_and_dates_appear_after_a_rerun(spark, tmp_path):
+    """The corrections are made up for the test: another nickname for every team, and closing dates a year later."""
+    league = leagues_of(spark, FINISHED)[0]
+    old = as_of(spark, tmp_path / "old", FINISHED, {league: 5})
+    new, out = str(tmp_path / "new"), str(tmp_path / "out")
+    RF.weekly_refresh(spark, old, out=out)
+    assert spark.read.parquet(f"{out}/recent_adds").count() > 0
+    tables = {t: spark.read.parquet(f"{old}/{t}.parquet") for t in ("teams", "week_dates", "draft_picks", "roster_moves", "players", "matchups", "roster_entries")}
+    for name, table in tables.items():
+        (table.withColumn("nickname", F.lit("Corrected")) if name == "teams" else table).write.parquet(f"{new}/{name}.parquet")
+    RF.weekly_refresh(spark, new, out=out)
+    assert spark.read.parquet(f"{out}/rosters").where("team_name not like '% Corrected'").count() == 0
+    later = tables["week_dates"].withColumn("date_text", F.lit(f"{FINISHED + 1}-12-30"))
+    later.write.mode("overwrite").parquet(f"{new}/week_dates.parquet")
+    RF.weekly_refresh(spark, new, out=out)
+    assert spark.read.parquet(f"{out}/recent_adds").count() == 0
