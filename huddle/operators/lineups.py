@@ -62,15 +62,20 @@ def optimal_lineup(roster: DataFrame, keep_ties: bool = False) -> DataFrame:
     ).select("league_id", "season", "week", "team_id", "player_id", "position", "lineup_slot", "points")
 
 
-def lineup_efficiency(roster: DataFrame, week=None, rule: str = "BE") -> DataFrame:
-    """Actual non-bench points against the best lineup, per team-week, with a weekly rank."""
+def _lineup_totals(roster: DataFrame, week, rule: str) -> DataFrame:
+    """``_actual`` and ``_best``: exact points of each team-week's own and best lineup."""
     r = roster if week is None else attach_week(roster, week).filter(F.col("week") == F.col("_W")).drop("_W")
     chosen = lineup_choices(r)
     zero = F.lit(0).cast(POINTS_SUM)
-    per_week = chosen.groupBy(*TEAM_WEEK).agg(
+    return chosen.groupBy(*TEAM_WEEK).agg(
         F.coalesce(F.sum(F.when(~is_bench(rule), F.col("_p"))).cast(POINTS_SUM), zero).alias("_actual"),
         F.coalesce(F.sum(F.when(F.col("lineup_slot").isNotNull(), F.col("_p"))).cast(POINTS_SUM), zero).alias("_best"),
     )
+
+
+def lineup_efficiency(roster: DataFrame, week=None, rule: str = "BE") -> DataFrame:
+    """Actual non-bench points against the best lineup, per team-week, with a weekly rank."""
+    per_week = _lineup_totals(roster, week, rule)
     eff = F.when(F.col("_best") != 0, round_half_even(F.col("_actual") * 100 / F.col("_best"), 0).cast("int"))
     out = rank_within(per_week.withColumn("efficiency", eff), [*LEAGUE_KEY, "week"], "efficiency", "week_rank",
                       tiebreak=["team_id"])
@@ -83,10 +88,10 @@ def lineup_efficiency(roster: DataFrame, week=None, rule: str = "BE") -> DataFra
     )
 
 
-def season_efficiency(efficiency: DataFrame, long: bool = False) -> DataFrame:
+def season_efficiency(roster: DataFrame, long: bool = False) -> DataFrame:
     """Season actual and best totals per team, the ratio of the sums and a rank by actual points."""
-    agg = efficiency.groupBy(*TEAM_KEY).agg(
-        F.sum(pts("actual")).cast(POINTS_SUM).alias("_a"), F.sum(pts("best")).cast(POINTS_SUM).alias("_b")
+    agg = _lineup_totals(roster, None, "BE").groupBy(*TEAM_KEY).agg(
+        F.sum("_actual").cast(POINTS_SUM).alias("_a"), F.sum("_best").cast(POINTS_SUM).alias("_b")
     )
     ranked = number_within(agg, LEAGUE_KEY, [F.col("_a").desc(), F.col("team_id")], "rank")
     wide = ranked.select(

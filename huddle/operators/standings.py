@@ -7,6 +7,8 @@ as decimals and cast to double on output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +26,13 @@ def _sum_points(col: str) -> F.Column:
     return F.sum(pts(col)).cast(POINTS_SUM)
 
 
-def record_standings(team_games: DataFrame, teams: DataFrame) -> DataFrame:
+def record_standings(team_games: DataFrame, teams: DataFrame, ranks: Sequence[str] = ("points_rank", "playoff_rank")) -> DataFrame:
     """Win-loss standings with points scored, allowed, ``points_rank`` and ``playoff_rank``.
 
     Every week counts, playoffs included; a tie is a loss for both teams. Ranks
     end with ``team_id`` so they run 1..n and are never shared. They are
     numbered by :func:`number_within`, so a league with a huge number of
-    teams is ranked by many tasks.
+    teams is ranked by many tasks. Each numbering costs a shuffle, so ``ranks`` can leave one out.
     """
     agg = team_games.groupBy(*TEAM_KEY).agg(
         F.count_if(F.col("result") == "W").cast("int").alias("wins"),
@@ -39,14 +41,13 @@ def record_standings(team_games: DataFrame, teams: DataFrame) -> DataFrame:
         _sum_points("points_allowed").alias("_pa"),
     )
     named = agg.join(teams.select(*TEAM_KEY, "team_name", "division"), TEAM_KEY, "left")
-    ranked = number_within(named, LEAGUE_KEY, [F.col("_ps").desc(), F.col("team_id")], "points_rank")
-    ranked = number_within(
-        ranked, LEAGUE_KEY, [F.col("wins").desc(), F.col("_ps").desc(), F.col("team_id")], "playoff_rank"
-    )
-    return ranked.select(
+    by_points = [F.col("_ps").desc(), F.col("team_id")]
+    for rank in ranks:
+        named = number_within(named, LEAGUE_KEY, by_points if rank == "points_rank" else [F.col("wins").desc(), *by_points], rank)
+    return named.select(
         *TEAM_KEY, "team_name", "division", "wins", "losses",
         to_double("_ps").alias("points_scored"), to_double("_pa").alias("points_allowed"),
-        "points_rank", "playoff_rank",
+        *ranks,
     )
 
 
@@ -116,7 +117,13 @@ def alt_standings(team_games: DataFrame, teams: DataFrame, last_week: int = 15)
 
 
 def league_standings(team_games: DataFrame, teams: DataFrame, week=10, tolerance: float = 0.1) -> DataFrame:
-    """The flagship table after ``week``: standings by league points, then points scored.
+    """The flagship table after ``week``: standings by league points, then points scored."""
+    order = [F.col("team_points").desc(), F.col("_ps").desc(), F.col("team_id")]
+    return number_within(standing_lines(team_games, teams, week, tolerance), LEAGUE_KEY, order, "standing").drop("_ps")
+
+
+def standing_lines(team_games: DataFrame, teams: DataFrame, week=10, tolerance: float = 0.1) -> DataFrame:
+    """Each team's line of :func:`league_standings`, not yet numbered; ``_ps`` holds the exact points scored.
 
     The weekly median is a grouped aggregate joined back to the games, then a
     single conditional aggregate per team yields points, record, the
@@ -134,7 +141,7 @@ def league_standings(team_games: DataFrame, teams: DataFrame, week=10, tolerance
         *_team_points_agg(tg, tolerance)[1:],
     )
     games = F.col("wins") + F.col("losses")
-    out = agg.join(teams.select(*TEAM_KEY, "team_name"), TEAM_KEY, "left").select(
+    return agg.join(teams.select(*TEAM_KEY, "team_name"), TEAM_KEY, "left").select(
         *TEAM_KEY, "team_name",
         to_double("_ps").alias("points_scored"),
         to_double(round_half_even(F.try_divide(F.col("_ps"), games), 2)).alias("average"),
@@ -143,11 +150,6 @@ def league_standings(team_games: DataFrame, teams: DataFrame, week=10, tolerance
         (F.col("wins") + F.col("median_bonus")).alias("team_points"),
         F.col("_ps"),
     )
-    order = [F.col("team_points").desc(), F.col("_ps").desc(), F.col("team_id")]
-    return number_within(out, LEAGUE_KEY, order, "standing").select(
-        *TEAM_KEY, "team_name", "points_scored", "average", "last3_average", "wins", "losses", "team_points",
-        "standing",
-    )
 
 
 def victory_margins(game_results: DataFrame) -> DataFrame:

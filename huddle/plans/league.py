@@ -209,7 +209,8 @@ def standings_awards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def playoff_field(spark: SparkSession, root: str) -> DataFrame:
-    return S.playoff_field(LeagueTables(spark, root).standings)
+    t = LeagueTables(spark, root)
+    return S.playoff_field(S.record_standings(t.team_games, t.teams, ("playoff_rank",)))
 
 
 def division_playoffs(spark: SparkSession, root: str, week: int = 13) -> DataFrame:
@@ -276,8 +277,7 @@ def spread_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 def matchup_cards(spark: SparkSession, root: str, week: int = DEFAULT_WEEK) -> DataFrame:
     t = LeagueTables(spark, root)
-    standings = S.league_standings(t.team_games, t.teams, week)
-    return M.matchup_cards(t.schedule, standings, t.teams, week)
+    return M.matchup_cards(t.schedule, S.standing_lines(t.team_games, t.teams, week), t.teams, week)
 
 
 def resolve_week(spark: SparkSession, root: str) -> DataFrame:
@@ -409,7 +409,7 @@ def lineup_efficiency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_efficiency(spark: SparkSession, root: str) -> DataFrame:
-    return LU.season_efficiency(LU.lineup_efficiency(LeagueTables(spark, root).rosters))
+    return LU.season_efficiency(LeagueTables(spark, root).rosters)
 
 
 def slot_share(spark: SparkSession, root: str, week: int = DEFAULT_WEEK) -> DataFrame:

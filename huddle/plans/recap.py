@@ -26,6 +26,8 @@ from huddle.operators import matchups as M
 from huddle.operators import rosters as R
 from huddle.operators import standings as S
 from huddle.plans.league import DEFAULT_WEEK, LeagueTables
+from huddle.plans.refresh import StagedTables
+from huddle.session import work_dir
 
 TEAM_KEY = [*LEAGUE_KEY, "team_id"]
 NULL_TEXT = "NA"
@@ -78,7 +80,7 @@ def recap_table_set(t: LeagueTables, week: int = DEFAULT_WEEK) -> dict[str, Data
     games = t.team_games.filter(F.col("week") <= week)
     rosters = t.rosters.filter(F.col("week") <= week)
     standings_w = S.league_standings(games, teams, week)
-    record = S.record_standings(games, teams)
+    record = S.record_standings(games, teams, ("playoff_rank",))
     tables: dict[str, DataFrame] = {}
 
     tables["standings"] = _labelled(
@@ -171,5 +173,8 @@ def stack_tables(tables: dict[str, DataFrame], week: int) -> DataFrame:
 
 
 def recap_tables(spark: SparkSession, root: str, week: int = DEFAULT_WEEK) -> DataFrame:
-    """Every league's recap tables for ``week``, stacked."""
-    return stack_tables(recap_table_set(LeagueTables(spark, root), week), week)
+    """Every league's recap tables for ``week``, stacked.
+
+    Current games and rosters are saved first, so that the tables don't each derive them anew.
+    """
+    return stack_tables(recap_table_set(StagedTables(spark, root, work_dir(spark, "recap")), week), week)
