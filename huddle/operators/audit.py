@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.functions.columns import LEAGUE_KEY
+from huddle.functions.columns import LEAGUE_KEY, POINTS_SUM, is_bench, pts, to_double
 
 TEAM_WEEK = [*LEAGUE_KEY, "week", "team_id"]
 
@@ -47,3 +47,19 @@ def roster_audit(differences: DataFrame) -> DataFrame:
         F.count_if(r).alias("rostered"), F.count_if(e).alias("expected"), F.count_if(r & e).alias("matched"),
         F.count_if(e & ~r).alias("missing"), F.count_if(r & ~e).alias("unexplained"),
     )
+
+
+def score_audit(team_games: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Every official score beside the points of the players the team started that week, and whether they agree."""
+    zero = F.lit(0).cast(POINTS_SUM)
+    lineups = rosters.filter(~is_bench("BE_IR")).groupBy(*TEAM_WEEK).agg(
+        F.count("*").alias("starters"), F.count_if(F.col("points").isNull()).alias("unknown"), F.sum(pts("points")).cast(POINTS_SUM).alias("_sum"),
+    )
+    total = F.coalesce("_sum", zero)
+    difference = pts("points_scored") - total
+    status = F.when(F.col("starters") == 0, "no_roster").when(F.col("unknown") > 0, "incomplete").when(difference == 0, "match").otherwise("differs")
+    counted = team_games.join(lineups, TEAM_WEEK, "left").withColumns({c: F.coalesce(c, F.lit(0)) for c in ("starters", "unknown")})
+    return counted.select(
+        *LEAGUE_KEY, "week", "matchup_id", "is_home", "team_id", F.col("points_scored").alias("official_points"), "starters", "unknown",
+        to_double(total).alias("lineup_points"), to_double(difference).alias("difference"), status.alias("status"),
+    )

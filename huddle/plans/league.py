@@ -18,6 +18,7 @@ from huddle.operators import audit as A
 from huddle.operators import draft as D
 from huddle.operators import history as H
 from huddle.operators import ingest as I
+from huddle.operators import leaguewide as LW
 from huddle.operators import lineups as LU
 from huddle.operators import matchups as M
 from huddle.operators import published as P
@@ -25,7 +26,9 @@ from huddle.operators import review as RV
 from huddle.operators import rosters as R
 from huddle.operators import rules as RL
 from huddle.operators import standings as S
+from huddle.operators import strength as SG
 from huddle.operators import trends as T
+from huddle.operators.projections import score_stat_lines
 from huddle.session import work_dir
 from huddle.sources.tables import LeagueData, read_back, write_by_season
 
@@ -506,6 +509,33 @@ def roster_audit(spark: SparkSession, root: str, out: str | None = None) -> Data
     return A.roster_audit(compared)
 
 
+def score_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Official scores against the started players' points. The rows that differ are saved by season as ``<out>/differing``."""
+    t = LeagueTables(spark, root)
+    path = out or work_dir(spark, "score_audit")
+    checked = _save(spark, A.score_audit(t.team_games, t.rosters), "score_audit", f"{path}/checked")
+    write_by_season(checked.filter("status = 'differs'"), f"{path}/differing")
+    return checked
+
+
+def strength_of_schedule(spark: SparkSession, root: str, week: int = DEFAULT_WEEK) -> DataFrame:
+    """Past and coming opponents' strength, and expected wins, after ``week``."""
+    t = LeagueTables(spark, root)
+    return SG.strength_of_schedule(t.results, t.team_games, t.current, week)
+
+
+def player_ownership(spark: SparkSession, root: str) -> DataFrame:
+    """How widely each player is rostered and started, week by week."""
+    t = LeagueTables(spark, root)
+    return LW.player_ownership(t.rosters, t.moves)
+
+
+def source_accuracy(spark: SparkSession, root: str, before_season: int = RUNNING_SEASON) -> DataFrame:
+    """How close each projection source came to the players' real totals, in the completed seasons."""
+    t = LeagueTables(spark, root)
+    return LW.source_accuracy(score_stat_lines(t.raw.stat_projections, t.raw.scoring_rules), t.rosters, before_season)
+
+
 def lineup_rules_replay(spark: SparkSession, root: str) -> DataFrame:
     """Every season under other lineup rules."""
     t = LeagueTables(spark, root)

@@ -6,6 +6,7 @@ Written row by row from what each job is to return, with no regard for scale, as
 from __future__ import annotations
 
 from huddle.plans import reference_sql as Q
+from huddle.plans.board_sql import SCORE_STAT_LINES
 
 ARCHIVE_IMPORT = Q.WITH_ROSTERS + """
 SELECT ros.league_id, ros.season, week, ros.team_id, ordinal, nullif(nullif(team_name, ''), 'NA') AS team_name,
@@ -128,6 +129,61 @@ SELECT level, league_id, season, week, team_id, player_id, CAST(p AS DOUBLE) AS
        CAST(rank() OVER (PARTITION BY level, league_id, season, week, team_id ORDER BY p DESC) AS INTEGER) AS place
 FROM t"""
 
+SCORE_AUDIT = Q.WITH_GAMES + "," + Q.ROSTERS + """,
+l AS (
+  SELECT tg.*, count(r.player_id) AS starters, count(r.player_id) FILTER (WHERE r.points IS NULL) AS unknown,
+         coalesce(sum(CAST(r.points AS DECIMAL(12,2))), 0) AS lp
+  FROM tg LEFT JOIN ros r ON r.league_id = tg.league_id AND r.season = tg.season AND r.week = tg.week AND r.team_id = tg.team_id AND r.slot_id NOT IN (20, 21)
+  GROUP BY ALL
+)
+SELECT league_id, season, week, matchup_id, is_home, team_id, points_scored AS official_points, starters, unknown, CAST(lp AS DOUBLE) AS lineup_points,
+       CAST(CAST(points_scored AS DECIMAL(12,2)) - lp AS DOUBLE) AS difference,
+       CASE WHEN starters = 0 THEN 'no_roster' WHEN unknown > 0 THEN 'incomplete' WHEN CAST(points_scored AS DECIMAL(12,2)) = lp THEN 'match' ELSE 'differs' END AS status
+FROM l"""
+
+STRENGTH_OF_SCHEDULE = Q.WITH_GAMES + """,
+g AS (SELECT * FROM tg WHERE week BETWEEN 1 AND 10),
+e AS (
+  SELECT league_id, season, team_id, CAST(count(*) FILTER (WHERE result = 'W') AS INTEGER) AS wins,
+         sum((SELECT avg(CASE WHEN o.points_scored < g.points_scored THEN 1.0 ELSE 0.0 END) FROM g o
+              WHERE o.league_id = g.league_id AND o.season = g.season AND o.week = g.week AND o.team_id <> g.team_id)) AS expected_wins
+  FROM g GROUP BY 1, 2, 3
+),
+av AS (SELECT league_id, season, team_id AS opp, avg(points_scored) AS average FROM g GROUP BY 1, 2, 3),
+m AS (
+  SELECT league_id, season, home_team_id AS team_id, away_team_id AS opp, true AS past FROM res WHERE week BETWEEN 1 AND 10
+  UNION ALL SELECT league_id, season, away_team_id, home_team_id, true FROM res WHERE week BETWEEN 1 AND 10
+  UNION ALL SELECT league_id, season, home_team_id, away_team_id, false FROM cur WHERE matchup_period_id BETWEEN 11 AND 15
+  UNION ALL SELECT league_id, season, away_team_id, home_team_id, false FROM cur WHERE matchup_period_id BETWEEN 11 AND 15
+),
+s AS (
+  SELECT league_id, season, team_id, avg(average) FILTER (WHERE past) AS past_strength, avg(average) FILTER (WHERE NOT past) AS future_strength
+  FROM m JOIN av USING (league_id, season, opp) GROUP BY 1, 2, 3
+)
+SELECT * FROM e LEFT JOIN s USING (league_id, season, team_id)"""
+
+PLAYER_OWNERSHIP = "WITH " + Q.ROSTERS + ", items AS (" + Q.INGEST_MOVES + """),
+n AS (SELECT season, week, count(DISTINCT league_id) AS leagues FROM ros GROUP BY 1, 2),
+h AS (
+  SELECT season, week, player_id, leagues, 100.0 * count(DISTINCT league_id) / leagues AS rostered_pct,
+         100.0 * count(DISTINCT CASE WHEN slot_id NOT IN (20, 21) THEN league_id END) / leagues AS started_pct
+  FROM ros JOIN n USING (season, week) GROUP BY 1, 2, 3, 4
+)
+SELECT h.season, h.week, h.player_id, h.leagues, h.rostered_pct, h.started_pct,
+       CASE WHEN EXISTS (SELECT 1 FROM n WHERE n.season = h.season AND n.week = h.week - 1) THEN coalesce(b.rostered_pct, 0) END AS last_rostered_pct,
+       (SELECT count(*) FROM items i WHERE i.season = h.season AND i.week = h.week AND i.player_id = h.player_id AND item_type = 'ADD') AS adds,
+       (SELECT count(*) FROM items i WHERE i.season = h.season AND i.week = h.week AND i.player_id = h.player_id AND item_type = 'DROP') AS drops
+FROM h LEFT JOIN h b ON b.season = h.season AND b.week = h.week - 1 AND b.player_id = h.player_id"""
+
+SOURCE_ACCURACY = "WITH " + Q.ROSTERS + ", sc AS (" + SCORE_STAT_LINES + """),
+c AS (SELECT season, week, player_id, points AS p, count(*) AS n FROM ros WHERE points IS NOT NULL AND week BETWEEN 1 AND 17 AND season < 2025 GROUP BY ALL),
+w AS (SELECT *, row_number() OVER (PARTITION BY season, week, player_id ORDER BY n DESC, p DESC) AS rn FROM c),
+t AS (SELECT season, player_id, CAST(sum(CAST(p AS DECIMAL(12,2))) AS DOUBLE) AS actual FROM w WHERE rn = 1 GROUP BY 1, 2 HAVING count(*) = 17),
+x AS (SELECT season, source, position, CAST(points AS DECIMAL(18,6)) AS p, CAST(actual AS DECIMAL(18,6)) AS a FROM sc JOIN t USING (season, player_id))
+SELECT season, source, position, count(*) AS players, CAST(sum(p) AS DOUBLE) / count(*) AS mean_projected, CAST(sum(a) AS DOUBLE) / count(*) AS mean_actual,
+       CAST(sum(abs(p - a)) AS DOUBLE) / count(*) AS mean_abs_error
+FROM x GROUP BY 1, 2, 3"""
+
 
 def _answers(name: str, sql: str, points: str = "points", player: str = "player_id", week: str = "NULL") -> str:
     return f"SELECT '{name}' AS query, league_id, season, CAST({week} AS INTEGER) AS week, team_id, CAST({player} AS BIGINT) AS player_id, {points} AS points FROM ({sql})"
@@ -143,5 +199,6 @@ ROSTER_TABLE_READS = " UNION ALL ".join([
 #: Jobs of :mod:`huddle.plans.league`, by name.
 BY_QUERY = {
     "roster_audit": ROSTER_AUDIT, "standings_as_published": STANDINGS_AS_PUBLISHED, "playoff_clinch": PLAYOFF_CLINCH,
-    "team_record_book": TEAM_RECORD_BOOK, "roster_table_reads": ROSTER_TABLE_READS,
+    "team_record_book": TEAM_RECORD_BOOK, "roster_table_reads": ROSTER_TABLE_READS, "score_audit": SCORE_AUDIT,
+    "strength_of_schedule": STRENGTH_OF_SCHEDULE, "player_ownership": PLAYER_OWNERSHIP, "source_accuracy": SOURCE_ACCURACY,
 }
