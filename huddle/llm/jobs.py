@@ -27,7 +27,7 @@ def licence_scan(spark: SparkSession, root: str) -> DataFrame:
 def pseudo_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """Every document's score by a masked model trained on all of them."""
     docs = _table(spark, root, "documents")
-    return masked_lm.score_documents(docs, masked_lm.train_network(docs))
+    return masked_lm.score_documents(docs, masked_lm.train_model(docs))
 
 
 def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
