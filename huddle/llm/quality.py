@@ -27,12 +27,12 @@ SPACES = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long"
 
-#: Measure (higher is worse) and cutoffs from lenient to strict.
+#: Measure (higher is worse; null for a text without words) and cutoffs from lenient to strict.
 RULES: dict[str, tuple[Column | str, tuple[float, ...]]] = {
-    "symbols per word": ("n_symbols / n_words", (2.0, 1.0, 0.5, 0.3, 0.2, 0.1)),
-    "long words": ("word_chars / n_words", (30.0, 20.0, 15.0, 12.0, 10.0, 9.0)),
-    "short words": ("n_words / word_chars", (0.8, 0.6, 0.5, 0.4, 0.33)),
-    "repeated lines": ("n_dup_lines / n_lines", (0.8, 0.6, 0.5, 0.4, 0.3, 0.2)),
+    "symbols per word": ("try_divide(n_symbols, n_words)", (2.0, 1.0, 0.5, 0.3, 0.2, 0.1)),
+    "long words": ("try_divide(word_chars, n_words)", (30.0, 20.0, 15.0, 12.0, 10.0, 9.0)),
+    "short words": ("try_divide(n_words, word_chars)", (0.8, 0.6, 0.5, 0.4, 0.33)),
+    "repeated lines": ("try_divide(n_dup_lines, n_lines)", (0.8, 0.6, 0.5, 0.4, 0.3, 0.2)),
 }
 
 

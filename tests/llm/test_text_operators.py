@@ -218,6 +218,15 @@ def test_cutoffs_reject_junk_and_spare_good_documents(spark):
     assert kept <= set(range(1500)) and len(kept) >= 0.95 * 1500
 
 
+def test_texts_without_words_meet_the_rules_of_several_languages(spark):
+    rows = [(i, prose(60, i) if i % 1100 < 1000 else " ".join(w + "%%%" for w in prose(60, i).split()), "xx" if i < 1100 else "yy") for i in range(2200)]
+    docs = spark.createDataFrame([*rows, (3000, None, "xx"), (3001, "", "yy"), (3002, " \n", None)], "doc_id long, text string, lang string")
+    known = spark.createDataFrame([(i, int(i % 1100 < 1000)) for i, *_ in rows], "doc_id long, quality int")
+    found = {r.doc_id: r for r in quality.apply_quality_rules(docs, known).collect()}
+    assert all(found[i].base_failed and not found[i].kept and found[i].n_words == 0 for i in (3000, 3001, 3002))
+    assert not any(found[i].kept for i in range(2200) if i % 1100 >= 1000)
+
+
 def test_held_out_languages_and_toxic_words_are_recognised(spark):
     rows = [(i, prose(40, i, "xx" if i % 2 else "yy") + (" vrask" if i % 5 == 1 else ""), "xx" if i % 2 else "yy") for i in range(1200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
