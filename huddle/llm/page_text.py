@@ -1,10 +1,12 @@
 """The main text of web pages.
 
-Markup comes first: what stands in menus, footers, sidebars, forms, adverts,
-notices and comment sections is boilerplate, and where a page marks its article,
-that is the text. A page that marks none is compared with the page of the nearest URL
-on its host: lines are aligned by their longest common subsequence, and those that
-both pages have are the site's, not the page's.
+Every page is compared with the page of the nearest URL on its host: lines are
+aligned by their longest common subsequence, and those that both pages have are the
+site's, not the page's. Markup then corrects this. What stands in menus, footers,
+sidebars, forms, adverts, notices and comment sections is boilerplate even if no
+other page has it. An article that a page marks and that has a line of its own is
+kept whole, since two articles can share a sentence; one that the other page has
+too, such as a teaser, is the site's.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from huddle.llm.columns import text_function
 from huddle.llm.ordered import ABOVE, BELOW, in_order
-from huddle.session import work_dir
 
 DIFFERENT = 0.05  # share of the characters in which two pages must differ to be no copies
 
@@ -55,19 +56,20 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 
 
 class _Blocks(HTMLParser):
-    """Collects a page's blocks of text outside boilerplate, and whether each lies in an article."""
+    """Collects a page's blocks of text outside boilerplate, each with the number of the marked article it lies in, or 0."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, bool]] = []  # tag, in boilerplate, in an article
         self.parts: list[str] = []
-        self.blocks: list[tuple[str, bool]] = []
+        self.blocks: list[tuple[str, int]] = []
         self.hidden = self.main = False
+        self.articles = 0
 
     def flush(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                self.blocks.append((text, self.main))
+                self.blocks.append((text, self.articles if self.main else 0))
             self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -89,6 +91,7 @@ class _Blocks(HTMLParser):
             hidden |= any(n & BOILERPLATE_NAMES and (not self.main or n <= BOILERPLATE_NAMES | PART_NAMES) for n in names)
         hidden |= tag == "header" and not self.main
         self.open.append((tag, self.hidden, self.main))
+        self.articles += tag in MAIN_TAGS and not self.main
         self.hidden, self.main = self.hidden or hidden, self.main or tag in MAIN_TAGS
 
     def find(self, tags: Collection[str], holders: Collection[str], outermost: bool = False) -> int | None:
@@ -118,18 +121,27 @@ class _Blocks(HTMLParser):
             self.parts.append(data)
 
 
-def text_blocks(html: str | None) -> tuple[list[str], bool]:
-    """A page's blocks of text in order, white space inside each made one space, and whether they are those of a marked article."""
+def article_blocks(html: str | None) -> tuple[list[str], list[int]]:
+    """A page's blocks of text in order, white space inside each made one space, and the number of each one's article.
+
+    Where a page marks articles, only their blocks count; otherwise all have the number 0.
+    """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    article = [t for t, main in parser.blocks if main]
-    return (article, True) if article else ([t for t, _ in parser.blocks], False)
+    blocks = [x for x in parser.blocks if x[1]] or parser.blocks
+    return [text for text, _ in blocks], [article for _, article in blocks]
 
 
-def unshared(lines: list[str], other: list[str]) -> list[str]:
-    """``lines`` without a longest common subsequence of both lists."""
+def text_blocks(html: str | None) -> tuple[list[str], bool]:
+    """A page's blocks of text, and whether they are those of marked articles."""
+    blocks, articles = article_blocks(html)
+    return blocks, any(articles)
+
+
+def unshared_places(lines: list[str], other: list[str]) -> list[int]:
+    """Where ``lines`` stand that are left without a longest common subsequence of both lists."""
     places = defaultdict(list)
     for i, line in enumerate(other):
         places[line].append(i)
@@ -148,43 +160,58 @@ def unshared(lines: list[str], other: list[str]) -> list[str]:
     while link:
         shared.add(link[0])
         link = link[1]
-    return [x for i, x in enumerate(lines) if i not in shared]
+    return [i for i in range(len(lines)) if i not in shared]
 
 
-def site_lines_removed(lines: list[str], neighbours: list[list[str]]) -> list[str]:
-    """``lines`` without those shared with the first of ``neighbours`` that isn't a copy; all of them if each is one.
+def unshared(lines: list[str], other: list[str]) -> list[str]:
+    """``lines`` without a longest common subsequence of both lists."""
+    return [lines[i] for i in unshared_places(lines, other)]
+
+
+def own_places(lines: list[str], neighbours: list[list[str]]) -> list[int]:
+    """Where ``lines`` stand that the first of ``neighbours`` that isn't a copy doesn't share; all places if each is one.
 
     A copy shares at least 95 % of the characters of both pages, so it can't tell the site's lines from the page's.
     """
+    length = sum(map(len, lines))
     for other in neighbours:
-        own = unshared(lines, other)
-        shared = sum(map(len, lines)) - sum(map(len, own))
-        if shared < (1 - DIFFERENT) * max(sum(map(len, lines)), sum(map(len, other))):
+        own = unshared_places(lines, other)
+        if length - sum(len(lines[i]) for i in own) < (1 - DIFFERENT) * max(length, sum(map(len, other))):
             return own
-    return lines
+    return list(range(len(lines)))
+
+
+def page_lines(lines: list[str], articles: list[int], neighbours: list[list[str]]) -> list[str]:
+    """The page's own ``lines``; of marked articles (numbers in ``articles``) all lines of those with one of their own.
+
+    If a neighbour has every article of the page, all of them stay.
+    """
+    own = own_places(lines, neighbours)
+    if not any(articles):
+        return [lines[i] for i in own]
+    kept = {articles[i] for i in own} or set(articles)
+    return [x for x, article in zip(lines, articles, strict=True) if article in kept]
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars, marked`` of every page (``page_id, url, html``; other columns are ignored).
 
     text: the main text's blocks, one a line; empty if there is none or the html
-    is null. marked: whether the page marks its article. Pages without a marked
-    article lose the lines that they share with a neighbour: of the two next to
-    it when the host's unmarked pages are sorted by URL, that whose URL agrees
-    longer, or the other one if that is a copy of the page. A page between two
-    copies keeps all its lines. Pages without a URL count as one host.
+    is null. marked: whether the page marks its article. Of the two pages next to
+    a page when its host's are sorted by URL, it is compared with that whose URL
+    agrees longer, or with the other one if that is a copy of the page. Pages
+    that mark no article lose the lines that both have, others the articles that
+    both have whole. A page between two copies keeps all its lines. Pages without
+    a URL count as one host.
     """
 
     def parser() -> Callable[[str | None], tuple]:
-        return text_blocks
+        return article_blocks
 
-    spark, folder = pages.sparkSession, work_dir(pages.sparkSession, "page_text")
-    parsed = pages.select("page_id", "url", text_function(parser, "blocks array<string>, marked boolean")(F.col("html")).alias("x"))
-    parsed.select("page_id", "url", "x.*").write.parquet(folder)
-    parsed = spark.read.parquet(folder)
     url = F.lower(F.regexp_replace(F.coalesce("url", F.lit("")), r"^[A-Za-z]+://|[?#].*$", ""))
     key = F.concat_ws("\u0000", url, F.coalesce(F.col("page_id").cast("string"), F.lit("")))
-    dealt = in_order(parsed.where("not marked"), key).select("page_id", "url", "blocks", "_key", "_side")
+    parsed = pages.select("page_id", "url", text_function(parser, "blocks array<string>, articles array<int>")(F.col("html")).alias("parsed"))
+    dealt = in_order(parsed, key).select("page_id", "url", "parsed", "_key", "_side")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = own = None
@@ -206,13 +233,14 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         host = own["_key"].split("\0")[0].split("/")[0]
         near = [x for x in (before, after) if x and x["_key"].split("\0")[0].split("/")[0] == host]
         near.sort(key=lambda x: -len(commonprefix([own["_key"], x["_key"]])))
-        return {"page_id": own["page_id"], "url": own["url"], "lines": site_lines_removed(own["blocks"], [x["blocks"] for x in near])}
+        blocks, articles = own["parsed"]["blocks"], own["parsed"]["articles"]
+        lines = page_lines(blocks, articles, [x["parsed"]["blocks"] for x in near])
+        return {"page_id": own["page_id"], "url": own["url"], "text": "\n".join(lines), "marked": any(articles)}
 
     kind = pages.schema["page_id"].dataType
-    schema = pa.schema([("page_id", to_arrow_type(kind)), ("url", pa.string()), ("lines", pa.list_(pa.string()))])
-    unmarked = dealt.mapInArrow(compare, f"page_id {kind.simpleString()}, url string, lines array<string>").withColumn("marked", F.lit(False))
-    every = parsed.where("marked").select("page_id", "url", F.col("blocks").alias("lines"), "marked").unionByName(unmarked)
-    return every.withColumn("text", F.array_join("lines", "\n")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "marked")
+    schema = pa.schema([("page_id", to_arrow_type(kind)), ("url", pa.string()), ("text", pa.string()), ("marked", pa.bool_())])
+    found = dealt.mapInArrow(compare, f"page_id {kind.simpleString()}, url string, text string, marked boolean")
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "marked")
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict]:

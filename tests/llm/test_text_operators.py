@@ -349,6 +349,13 @@ def test_page_texts(spark):
     assert sorted((r.page_id, r.text) for r in found) == [(1, "T & x\na b c\nd"), (2, "one"), (3, "two"), (4, ""), (5, ""), (5, "alone")]
 
 
+def test_an_article_that_the_next_page_has_too_is_the_sites(spark):
+    page = "<article><p>Read our offer</article><article><h1>{}</h1><p>Both say this.<p>{}</article>"
+    pages = [(1, "http://h/a", page.format("one", "first")), (2, "http://h/b", page.format("two", "second")), (3, "http://i/a", page.format("one", "first"))]
+    found = {r.page_id: (r.text, r.marked) for r in page_text.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {1: ("one\nBoth say this.\nfirst", True), 2: ("two\nBoth say this.\nsecond", True), 3: ("Read our offer\none\nBoth say this.\nfirst", True)}
+
+
 def test_sections_of_an_article_stay_whatever_their_titles():
     page = ("<article><h2 id='social-history'>Social history</h2><p>a<section id='related-work'><h3 id='menu'>Menu</h3><p>b</section>"
             "<div class='notice-period'>c</div><div class='box related'>no</div><div id='comments'>no</div></article>")
