@@ -1,10 +1,9 @@
 """Best lineups in hindsight and how close managers came to them.
 
 A lineup is 1 QB, 2 RB, 2 WR, 1 TE, 1 K, 1 DST and one FLEX (the best RB, WR
-or TE left over). The roster is hash-partitioned once by team-week; the
+or TE left over). The canonical roster comes hash-partitioned by team-week; the
 position window and the FLEX window both run on that partitioning, and the
-per-team-week totals aggregate on it too, so the whole computation costs a
-single shuffle of the roster.
+per-team-week totals aggregate on it too, so none of them shuffles it again.
 """
 
 from __future__ import annotations
@@ -40,7 +39,7 @@ def lineup_choices(roster: DataFrame, keep_ties: bool = False) -> DataFrame:
     descending, then smaller player id. Exact quotas: a tie never overfills a
     place unless ``keep_ties`` is set.
     """
-    r = roster.repartition(*TEAM_WEEK).withColumns({"_p": pts("points"), "_q": _quota()})
+    r = roster.withColumns({"_p": pts("points"), "_q": _quota()})
     by_pos = Window.partitionBy(*TEAM_WEEK, "position").orderBy(F.col("_p").desc_nulls_last(), "player_id")
     place = F.rank().over(by_pos) if keep_ties else F.row_number().over(by_pos)
     r = r.withColumn("_n", place)

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from huddle.functions.groups import number_by_id, number_within, rank_within, with_group_stats
+from huddle.functions.groups import number_by_id, number_within, rank_within, spread, with_group_stats
 
 
 def _rows():
@@ -52,3 +52,10 @@ def test_numbering_by_id_spans_tasks(spark):
     df = spark.createDataFrame([(g, i) for g, some in ids.items() for i in some], "g int, id long")
     got = {(r.g, r.id): r.n for r in number_by_id(df, ["g"], "id", "n", span=1000).collect()}
     assert got == {(g, i): n for g, some in ids.items() for n, i in enumerate(sorted(some), 1)}
+
+
+def test_tasks_are_sized_by_rows(spark):
+    df = spark.range(1000).select((F.col("id") % 100).alias("team"), "id")
+    for rows, tasks in ((20_000_000, 81), (100_000_000, 200)):
+        dealt = spread(df, ["team"], rows).groupBy("team", "id").count()
+        assert dealt.rdd.getNumPartitions() == tasks and dealt.count() == 1000
