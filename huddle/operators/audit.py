@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from huddle.functions.columns import LEAGUE_KEY, POINTS_SUM, is_bench, pts, to_double
+from huddle.functions.groups import spread
 
 TEAM_WEEK = [*LEAGUE_KEY, "week", "team_id"]
 
@@ -29,15 +30,16 @@ def expected_rosters(rosters: DataFrame, draft: DataFrame, moves: DataFrame) ->
     return changes.join(weeks, [*LEAGUE_KEY, "team_id"]).select(*player, F.explode(F.expr(f"filter(weeks, w -> {balance} > 0)")).alias("week"))
 
 
-def roster_differences(rosters: DataFrame, draft: DataFrame, moves: DataFrame) -> DataFrame:
+def roster_differences(rosters: DataFrame, draft: DataFrame, moves: DataFrame, rows: int = 0) -> DataFrame:
     """Every player who is rostered, expected or both, per team and week: flags ``rostered`` and ``expected``.
 
-    Both sides are stacked and grouped, so one shuffle compares them in both directions.
+    Both sides are stacked and grouped, so one shuffle compares them in both directions. ``rows``
+    is about how many roster rows there are, if known; it sizes the tasks of that shuffle.
     """
     flags = [*TEAM_WEEK, "player_id", "rostered", "expected"]
     found = rosters.withColumns({"rostered": F.lit(True), "expected": F.lit(False)}).select(*flags)
     due = expected_rosters(rosters, draft, moves).withColumns({"rostered": F.lit(False), "expected": F.lit(True)}).select(*flags)
-    return found.unionByName(due).groupBy(*TEAM_WEEK, "player_id").agg(F.max("rostered").alias("rostered"), F.max("expected").alias("expected"))
+    return spread(found.unionByName(due), TEAM_WEEK, 2 * rows).groupBy(*TEAM_WEEK, "player_id").agg(F.max("rostered").alias("rostered"), F.max("expected").alias("expected"))
 
 
 def roster_audit(differences: DataFrame) -> DataFrame:
