@@ -15,6 +15,7 @@ updated from ``foreachBatch``:
   latest count of every key it updated.
 * :func:`start_pickups` joins two streams, transactions and rosters, so that
   an added player meets the roster row of that week whichever arrives first.
+  Both are kept as files by season, which hold many more rows than streaming state does in the same time.
 
 Each micro-batch is persisted inside ``foreachBatch`` while it is used, so
 its plan (and any streaming state it reads) runs once per batch.
@@ -33,7 +34,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from huddle.functions.columns import LEAGUE_KEY
 from huddle.operators import games as G
@@ -214,47 +215,81 @@ PICKUPS = StructType([
 ])
 
 
-def pickup_rows(moves: DataFrame, entries: DataFrame, within: str | None = None) -> DataFrame:
-    """Every ADD item of an executed transaction with each saved roster row of the player on that team in that week."""
-    adds = moves.filter(F.col("status") == "EXECUTED").select(
+MATCHED = "matched"
+PICKUP_KEY = [*LEAGUE_KEY, "week", "team_id", "player_id"]
+# What has arrived of both sides: an add has its transaction, a roster row its slot, points and time.
+ARRIVED = StructType([*PICKUPS, StructField("side", StringType()), StructField("batch", LongType())])
+
+
+def _added_players(moves: DataFrame) -> DataFrame:
+    """Every ADD item of the executed transactions."""
+    return moves.filter(F.col("status") == "EXECUTED").select(
         "txn_id", "processed_at", *LEAGUE_KEY, F.col("scoring_period").alias("week"), F.posexplode("items").alias("place", "item")
     ).filter("item.type = 'ADD'").select(
         "txn_id", (F.col("place") + 1).alias("item_index"), "processed_at", *LEAGUE_KEY, "week", F.col("item.to_team_id").alias("team_id"), F.col("item.player_id").alias("player_id"),
     )
-    rows = entries.select(*LEAGUE_KEY, F.col("scoring_period").alias("week"), "team_id", "player_id", "lineup_slot_id", "applied_total", "fetched_at")
-    key = [*LEAGUE_KEY, "week", "team_id", "player_id"]
-    if within is None:
-        return adds.join(rows, key).select(*PICKUPS.fieldNames())
-    a, r = adds.withWatermark("processed_at", within).alias("a"), rows.withWatermark("fetched_at", within).alias("r")
-    same = [F.col(f"a.{c}") == F.col(f"r.{c}") for c in key]
+
+
+def _roster_rows(entries: DataFrame) -> DataFrame:
+    return entries.select(*LEAGUE_KEY, F.col("scoring_period").alias("week"), "team_id", "player_id", "lineup_slot_id", "applied_total", "fetched_at")
+
+
+def pickup_rows(moves: DataFrame, entries: DataFrame, within: str) -> DataFrame:
+    """Every ADD item of an executed transaction with each roster row of the player on that team in that week, fetched ``within`` a time of it."""
+    a = _added_players(moves).withWatermark("processed_at", within).alias("a")
+    r = _roster_rows(entries).withWatermark("fetched_at", within).alias("r")
+    same = [F.col(f"a.{c}") == F.col(f"r.{c}") for c in PICKUP_KEY]
     near = F.expr(f"r.fetched_at between a.processed_at - interval {within} and a.processed_at + interval {within}")
     return a.join(r, [*same, near]).select("txn_id", "item_index", *[F.col(f"r.{c}") for c in PICKUPS.fieldNames()[2:]])
 
 
+def match_pickups(arrived: DataFrame, batch: int) -> DataFrame:
+    """The matches that a batch brings: its adds with all roster rows so far, and earlier adds with its roster rows."""
+    arrived = arrived.filter(F.col("batch") <= batch)
+    adds = arrived.filter("side = 'add'").select("txn_id", "item_index", *PICKUP_KEY, F.col("batch").alias("_batch"))
+    rows = arrived.filter("side = 'roster'").select(*PICKUP_KEY, "lineup_slot_id", "applied_total", "fetched_at", "batch")
+    new = adds.filter(F.col("_batch") == batch).join(rows, PICKUP_KEY)
+    late = adds.filter(F.col("_batch") < batch).join(rows.filter(F.col("batch") == batch), PICKUP_KEY)
+    return new.unionByName(late).select(*PICKUPS.fieldNames())
+
+
 def start_pickups(
     spark: SparkSession, moves: str, entries: str, table: str, checkpoint: str, within: str | None = None,
     max_files_per_trigger: int | None = None, trigger: dict | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Join the streams of transaction files and roster files, in any order of arrival, into the table at ``table``.
 
-    Matches are only appended, each batch once, so a batch costs the same however much is stored;
-    :func:`stream_pickups` picks the latest. Both sides are kept as state, as either can come first and rosters are
-    corrected later. ``within`` (such as ``21 days``) limits that: an add then only meets
-    rosters fetched at most so long before or after it, and older state is dropped.
-    ``state_partitions`` is as in :func:`start_adds`.
+    Matches are only appended; :func:`stream_pickups` picks the latest. Both sides are kept, as either can come first
+    and rosters are corrected later: as files by season under ``<table>/arrived``, of which a batch reads the seasons of
+    its own rows. A batch that runs again after a failure can store rows twice, which changes no result.
+
+    ``within`` (such as ``21 days``) limits what is kept: an add then only meets rosters fetched at most so long before
+    or after it. Both sides are then streaming state, of which the older part is dropped, in ``state_partitions``
+    partitions as in :func:`start_adds`.
     """
+    if within is None:
+        adds, rows = (_source(spark, folder, schema, max_files_per_trigger) for folder, schema in ((moves, ROSTER_MOVES), (entries, ROSTER_ENTRIES)))
+        sides = _added_players(adds).drop("processed_at").withColumn("side", F.lit("add")).unionByName(
+            _roster_rows(rows).withColumn("side", F.lit("roster")), allowMissingColumns=True)
+
+        def match_batch(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("append").partitionBy("side", "season").parquet(f"{table}/arrived/batch={batch_id}")
+            arrived = spark.read.schema(ARRIVED).parquet(f"{table}/arrived")
+            match_pickups(arrived, batch_id).write.mode("append").parquet(f"{table}/{MATCHED}")
+
+        return _start(sides, match_batch, checkpoint, "pickups", trigger)
     session = spark
     if state_partitions is not None:
         session = spark.newSession()
         session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     sources = [_source(session, folder, schema, max_files_per_trigger) for folder, schema in ((moves, ROSTER_MOVES), (entries, ROSTER_ENTRIES))]
     writer = pickup_rows(*sources, within).writeStream.queryName("pickups").outputMode("append").format("parquet")
-    return writer.option("checkpointLocation", checkpoint).option("path", table).trigger(**(trigger or {"availableNow": True})).start()
+    return writer.option("checkpointLocation", checkpoint).option("path", f"{table}/{MATCHED}").trigger(**(trigger or {"availableNow": True})).start()
 
 
 def stream_pickups(spark: SparkSession, table: str) -> DataFrame:
     """What every added player did for the new team that week, by the latest roster row that has arrived."""
     latest = F.max_by(F.struct("lineup_slot_id", "applied_total"), F.struct("fetched_at", "applied_total")).alias("v")
-    return spark.read.schema(PICKUPS).parquet(table).groupBy("txn_id", "item_index", *LEAGUE_KEY, "week", "team_id", "player_id").agg(latest).select(
+    return spark.read.schema(PICKUPS).parquet(f"{table}/{MATCHED}").groupBy("txn_id", "item_index", *LEAGUE_KEY, "week", "team_id", "player_id").agg(latest).select(
         "txn_id", "item_index", *LEAGUE_KEY, "week", "team_id", "player_id", F.col("v.lineup_slot_id").alias("slot_id"), F.col("v.applied_total").alias("points"),
     )

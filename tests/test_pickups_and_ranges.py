@@ -38,6 +38,8 @@ def test_either_side_can_come_first_and_corrections_replace(spark, tmp_path, wit
         SL.start_pickups(spark, *folders, within=within, state_partitions=2).awaitTermination()
     found = sorted(map(tuple, SL.stream_pickups(spark, folders[2]).collect()))
     assert found == [(1, 2, 7, 2021, 5, 1, 10, 2, 5.0), (2, 2, 7, 2021, 5, 2, 11, 20, None)]
+    # Without a limit in time every row stays, so rows are kept as files and not as streaming state.
+    assert (tmp_path / "checkpoint" / "state").exists() == (within is not None)
 
 
 def test_ranges_come_from_weekly_summaries(spark):
