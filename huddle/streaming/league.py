@@ -15,7 +15,7 @@ updated from ``foreachBatch``:
   latest count of every key it updated.
 * :func:`start_pickups` joins two streams, transactions and rosters, so that
   an added player meets the roster row of that week whichever arrives first.
-  Both are kept as files by season, which hold many more rows than streaming state does in the same time.
+  Both are kept as files by season and week, which hold many more rows than streaming state does in the same time.
 
 Each micro-batch is persisted inside ``foreachBatch`` while it is used, so
 its plan (and any streaming state it reads) runs once per batch.
@@ -243,13 +243,22 @@ def pickup_rows(moves: DataFrame, entries: DataFrame, within: str) -> DataFrame:
     return a.join(r, [*same, near]).select("txn_id", "item_index", *[F.col(f"r.{c}") for c in PICKUPS.fieldNames()[2:]])
 
 
+def _in_weeks_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """``rows`` of the seasons and weeks that ``others`` hold, which chooses the folders to read."""
+    weeks = others.select("season", "week").distinct().collect()
+    return rows.filter(F.col("season").isin({w.season for w in weeks}) & F.col("week").isin({w.week for w in weeks}))
+
+
 def match_pickups(arrived: DataFrame, batch: int) -> DataFrame:
-    """The matches that a batch brings: its adds with all roster rows so far, and earlier adds with its roster rows."""
-    arrived = arrived.filter(F.col("batch") <= batch)
+    """The matches that a batch brings: its adds with all roster rows so far, and earlier adds with its roster rows.
+
+    Adds are far fewer than roster rows, so each task keeps its adds in a hash table and the roster rows aren't sorted.
+    """
     adds = arrived.filter("side = 'add'").select("txn_id", "item_index", *PICKUP_KEY, F.col("batch").alias("_batch"))
     rows = arrived.filter("side = 'roster'").select(*PICKUP_KEY, "lineup_slot_id", "applied_total", "fetched_at", "batch")
-    new = adds.filter(F.col("_batch") == batch).join(rows, PICKUP_KEY)
-    late = adds.filter(F.col("_batch") < batch).join(rows.filter(F.col("batch") == batch), PICKUP_KEY)
+    new_adds, new_rows = adds.filter(F.col("_batch") == batch), rows.filter(F.col("batch") == batch)
+    new = new_adds.hint("shuffle_hash").join(_in_weeks_of(rows.filter(F.col("batch") <= batch), new_adds), PICKUP_KEY)
+    late = _in_weeks_of(adds.filter(F.col("_batch") < batch), new_rows).hint("shuffle_hash").join(new_rows, PICKUP_KEY)
     return new.unionByName(late).select(*PICKUPS.fieldNames())
 
 
@@ -260,8 +269,8 @@ def start_pickups(
     """Join the streams of transaction files and roster files, in any order of arrival, into the table at ``table``.
 
     Matches are only appended; :func:`stream_pickups` picks the latest. Both sides are kept, as either can come first
-    and rosters are corrected later: as files by season under ``<table>/arrived``, of which a batch reads the seasons of
-    its own rows. A batch that runs again after a failure can store rows twice, which changes no result.
+    and rosters are corrected later: as files by season and week under ``<table>/arrived``, of which a batch reads the
+    weeks of its own rows. A batch that runs again after a failure can store rows twice, which changes no result.
 
     ``within`` (such as ``21 days``) limits what is kept: an add then only meets rosters fetched at most so long before
     or after it. Both sides are then streaming state, of which the older part is dropped, in ``state_partitions``
@@ -273,7 +282,7 @@ def start_pickups(
             _roster_rows(rows).withColumn("side", F.lit("roster")), allowMissingColumns=True)
 
         def match_batch(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("append").partitionBy("side", "season").parquet(f"{table}/arrived/batch={batch_id}")
+            batch.write.mode("append").partitionBy("side", "season", "week").parquet(f"{table}/arrived/batch={batch_id}")
             arrived = spark.read.schema(ARRIVED).parquet(f"{table}/arrived")
             match_pickups(arrived, batch_id).write.mode("append").parquet(f"{table}/{MATCHED}")
 

@@ -42,6 +42,19 @@ def test_either_side_can_come_first_and_corrections_replace(spark, tmp_path, wit
     assert (tmp_path / "checkpoint" / "state").exists() == (within is not None)
 
 
+def test_new_arrivals_only_read_their_own_weeks(spark, tmp_path):
+    folders = [str(tmp_path / n) for n in ("moves", "entries", "table", "checkpoint")]
+    steps = [([], [entry(10, 1, 50.0, 6, week=4), entry(10, 1, 5.0, 6)]), ([move(1, 10, 1)], [entry(10, 1, 6.0, 7)])]
+    for step, (moves, entries) in enumerate(steps):
+        for rows, schema, folder in ((moves, ROSTER_MOVES, folders[0]), (entries, ROSTER_ENTRIES, folders[1])):
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        SL.start_pickups(spark, *folders).awaitTermination()
+        if step == 0:
+            # Made up for the test: a file that can't be read, so reading week 4 again would fail.
+            (tmp_path / "table" / "arrived" / "batch=0" / "side=roster" / "season=2021" / "week=4" / "part-damaged.parquet").write_text("not a table")
+    assert [tuple(r) for r in SL.stream_pickups(spark, folders[2]).collect()] == [(1, 2, 7, 2021, 5, 1, 10, 2, 6.0)]
+
+
 def test_ranges_come_from_weekly_summaries(spark):
     r = random.Random(6)
     scores = {w: [round(r.gauss(12, 6), 2) for _ in range(n)] for w, n in {1: 4000, 2: 1, 4: 9000, 5: 3000}.items()}
