@@ -48,11 +48,18 @@ def _fold(rows: DataFrame, lo, hi) -> DataFrame:
     )
 
 
+def row_states(matchups: DataFrame) -> DataFrame:
+    """Each raw snapshot row as a state of its game, to be folded with others."""
+    played = (F.col("home_total") > 0) & (F.col("away_total") > 0)
+    home, away = F.when(played, F.col("home_total")), F.when(played, F.col("away_total"))
+    return matchups.select(
+        "matchup_id", *_LATEST, home.alias("lo_home"), away.alias("lo_away"), home.alias("hi_home"), away.alias("hi_away"),
+    )
+
+
 def game_states(matchups: DataFrame) -> DataFrame:
     """One state per game from raw snapshot rows (exact repeats change nothing)."""
-    played = (F.col("home_total") > 0) & (F.col("away_total") > 0)
-    pair = F.when(played, F.struct(F.col("home_total").alias("h"), F.col("away_total").alias("a")))
-    return _fold(matchups, pair, pair)
+    return fold_game_states(row_states(matchups))
 
 
 def fold_game_states(states: DataFrame) -> DataFrame:

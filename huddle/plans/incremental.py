@@ -25,7 +25,7 @@ def merge_results_batch(spark: SparkSession, path: str, batch: DataFrame, season
 
     ``seasons`` lists the seasons the batch holds, when known, saving a pass over it.
     """
-    results_store(spark, path).merge(G.game_states(batch), G.fold_game_states, parts=seasons)
+    results_store(spark, path).merge(G.row_states(batch), G.fold_game_states, parts=seasons)
 
 
 def stored_results(spark: SparkSession, path: str) -> DataFrame:

@@ -16,7 +16,7 @@ until a newer one commits.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,18 +32,23 @@ class GenerationStore:
         self.schema = schema
         self.part = part
 
-    def _generations(self) -> list[int]:
+    def _committed(self) -> Iterator[int]:
+        """Committed generations, newest first. Each is looked up only when asked for."""
         gens = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, self.path) if d.startswith("gen=")]
-        return sorted(g for g in gens if is_complete(self.spark, f"{self.path}/gen={g}"))
+        return (g for g in sorted(gens, reverse=True) if is_complete(self.spark, f"{self.path}/gen={g}"))
 
-    def current_parts(self) -> dict[str, str]:
-        """Folder of the newest committed generation of each part value."""
+    def current_parts(self, parts=None) -> dict[str, str]:
+        """Folder of the newest committed generation of each part value, or only of the values in ``parts``."""
+        wanted = None if parts is None else {str(v) for v in parts}
         latest: dict[str, str] = {}
-        for g in self._generations():
+        for g in self._committed():
             base = f"{self.path}/gen={g}"
             for d in list_dirs(self.spark, base):
-                if d.startswith(f"{self.part}="):
-                    latest[d.split("=", 1)[1]] = f"{base}/{d}"
+                value = d.removeprefix(f"{self.part}=")
+                if value != d and (wanted is None or value in wanted):
+                    latest.setdefault(value, f"{base}/{d}")
+            if wanted is not None and len(latest) == len(wanted):
+                break
         return latest
 
     def _read_parts(self, parts: dict[str, str]) -> DataFrame:
@@ -76,8 +81,7 @@ class GenerationStore:
         left with no rows gets an empty folder in the generation, so its older
         rows stop being current.
         """
-        gens = self._generations()
-        target = f"{self.path}/gen={(gens[-1] + 1) if gens else 0}"
+        target = f"{self.path}/gen={next(self._committed(), -1) + 1}"
         rows.select(*self.schema.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(self.part).parquet(target)
         for value in touched:
             part_dir = f"{target}/{self.part}={value}"
@@ -95,8 +99,7 @@ class GenerationStore:
         touched = self._touched(updates, parts)
         if not touched:
             return
-        current = self.current_parts()
-        stored = self._read_parts({str(v): current[str(v)] for v in touched if str(v) in current})
+        stored = self._read_parts(self.current_parts(touched))
         self._commit(fold(stored.unionByName(updates.select(*self.schema.fieldNames()))), touched)
 
     def replace(self, rows: DataFrame, parts=None) -> None:

@@ -58,6 +58,19 @@ def test_merge_survives_a_stopped_generation(spark, tmp_path):
     assert len(results_store(spark, path).current_parts()) == 1
 
 
+def test_a_merge_only_looks_up_the_generations_it_needs(spark, tmp_path, monkeypatch):
+    from huddle.sources import store
+
+    path, df = str(tmp_path / "results"), spark.createDataFrame(ROWS, MATCHUPS)
+    for _ in range(3):
+        merge_results_batch(spark, path, df, seasons=[2024])
+    looked_up, is_complete = [], store.is_complete
+    monkeypatch.setattr(store, "is_complete", lambda spark, folder: looked_up.append(folder) or is_complete(spark, folder))
+    merge_results_batch(spark, path, df, seasons=[2024])
+    assert set(looked_up) == {f"{path}/gen=2"}
+    assert _collect(stored_results(spark, path)) == _collect(G.current_results(G.game_states(df), with_restated=True))
+
+
 def test_a_part_emptied_by_a_replace_stops_showing_old_rows(spark, tmp_path):
     from huddle.sources.store import GenerationStore
 
